@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def floor_ms(ms: Column, step_ms: int) -> Column:
@@ -45,7 +44,7 @@ def epoch_days(day: Column) -> Column:
 
 def utc_wall_clock(ms: Column) -> Column:
     """UTC wall-clock time of an epoch-ms column as TIMESTAMP_NTZ (session zone ignored)."""
-    return F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def local_day(ms: Column, zone: Column) -> Column:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_ZERO = F.lit(0).cast("long")
+def _zero() -> Column:
+    return F.lit(0).cast("long")
+
 
 # Name under which the absolute total is registered as a SQL function.
 OCCURRENCE_TOTAL_FUNCTION = "val_occurrences"
@@ -19,12 +21,12 @@ OCCURRENCE_TOTAL_FUNCTION = "val_occurrences"
 
 def abs_total(values: Column) -> Column:
     """64-bit sum of ``|occurrences|`` over a values array (NULL for a NULL array)."""
-    return F.aggregate(values, _ZERO, lambda acc, v: acc + F.abs(v["occurrences"].cast("long")))
+    return F.aggregate(values, _zero(), lambda acc, v: acc + F.abs(v["occurrences"].cast("long")))
 
 
 def signed_total(values: Column) -> Column:
     """64-bit signed sum of ``occurrences`` over a values array (NULL for a NULL array)."""
-    return F.aggregate(values, _ZERO, lambda acc, v: acc + v["occurrences"].cast("long"))
+    return F.aggregate(values, _zero(), lambda acc, v: acc + v["occurrences"].cast("long"))
 
 
 def register_occurrence_total(spark: SparkSession, name: str = OCCURRENCE_TOTAL_FUNCTION) -> str:

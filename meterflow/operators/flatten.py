@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import utc_day
 from meterflow.operators.rules import RuleSet
 
-_ZERO = F.lit(0).cast("long")
-_ZERO_D = F.lit(0.0)
 
 # Element type of :func:`line_array`.
 LINE_ARRAY_TYPE = "array<struct<kind:int,value:string,cnt:bigint,ops:double>>"
@@ -75,28 +73,31 @@ def value_rows(requests: DataFrame) -> DataFrame:
     )
 
 
-def usage_lines(requests: DataFrame, rules: RuleSet) -> DataFrame:
-    """Billed usage lines: ``app_id, server_time, kind, value, cnt, ops``.
+def usage_lines(requests: DataFrame, rules: RuleSet, carry: tuple[str, ...] = ("server_time",)) -> DataFrame:
+    """Billed usage lines: ``app_id, <carry...>, kind, value, cnt, ops``.
 
     One line per (request row, contribution, value) that ``rules`` keeps;
     repeated request rows give repeated lines. ``cnt`` is the value's
-    occurrences as BIGINT and ``ops`` its allocated operations.
+    occurrences as BIGINT and ``ops`` its allocated operations. ``carry`` names
+    request-level columns to pass through (computed ones such as a day are
+    cheaper per request than per line).
     """
     c = F.col("c")
-    contrib = requests.select("customer_id", "server_time", "operations", F.explode("contrib").alias("c")).where(
-        rules.keep_contribution(c["type"])
-    )
+    carry = tuple(carry)
+    contrib = requests.select(
+        "customer_id", *carry, "operations", F.explode("contrib").alias("c")
+    ).where(rules.keep_contribution(c["type"]))
     kept = contrib.select(
         "customer_id",
-        "server_time",
+        *carry,
         "operations",
         rules.total(c["values"]).alias("total"),
         F.filter(c["values"], lambda v: rules.keep_value(c["type"], c["actions"], v["type"])).alias("kept"),
     )
     v = F.col("v")
-    return kept.select("customer_id", "server_time", "operations", "total", F.explode("kept").alias("v")).select(
+    return kept.select("customer_id", *carry, "operations", "total", F.explode("kept").alias("v")).select(
         F.col("customer_id").alias("app_id"),
-        "server_time",
+        *carry,
         v["type"].alias("kind"),
         v["Value"].alias("value"),
         v["occurrences"].cast("long").alias("cnt"),
@@ -104,9 +105,14 @@ def usage_lines(requests: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def dated_lines(requests: DataFrame, rules: RuleSet) -> DataFrame:
-    """Usage lines with the UTC day of ``server_time`` as ``date``."""
-    return usage_lines(requests, rules).withColumn("date", utc_day(F.col("server_time")))
+def dated_lines(requests: DataFrame, rules: RuleSet, day: Column | None = None) -> DataFrame:
+    """Usage lines ``app_id, server_time, date, kind, value, cnt, ops``.
+
+    ``date`` is the UTC day of ``server_time`` unless another per-request day
+    expression is given; it is computed once per request, before expanding.
+    """
+    day = utc_day(F.col("server_time")) if day is None else day
+    return usage_lines(requests.withColumn("date", day), rules, carry=("server_time", "date"))
 
 
 def line_array(rules: RuleSet, contrib: Column | None = None, operations: Column | None = None) -> Column:
@@ -152,16 +158,16 @@ def line_measures(lines: Column) -> Column:
     (skip NULLs; NULL when nothing was summed) without exploding them.
     """
     zero = F.struct(
-        _ZERO.alias("lines"), _ZERO.alias("cnt"), _ZERO.alias("cnt_n"), _ZERO_D.alias("ops"), _ZERO.alias("ops_n")
+        F.lit(0).cast("long").alias("lines"), F.lit(0).cast("long").alias("cnt"), F.lit(0).cast("long").alias("cnt_n"), F.lit(0.0).alias("ops"), F.lit(0).cast("long").alias("ops_n")
     )
     return F.aggregate(
         lines,
         zero,
         lambda acc, ln: F.struct(
             (acc["lines"] + 1).alias("lines"),
-            (acc["cnt"] + F.coalesce(ln["cnt"], _ZERO)).alias("cnt"),
+            (acc["cnt"] + F.coalesce(ln["cnt"], F.lit(0).cast("long"))).alias("cnt"),
             (acc["cnt_n"] + F.when(ln["cnt"].isNotNull(), 1).otherwise(0)).alias("cnt_n"),
-            (acc["ops"] + F.coalesce(ln["ops"], _ZERO_D)).alias("ops"),
+            (acc["ops"] + F.coalesce(ln["ops"], F.lit(0.0))).alias("ops"),
             (acc["ops_n"] + F.when(ln["ops"].isNotNull(), 1).otherwise(0)).alias("ops_n"),
         ),
     )

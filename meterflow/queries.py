@@ -11,14 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.operators import apps as app_reports
+from meterflow.operators import duplicates, names, reports, rule_diff, sketches, traffic, validate
 from meterflow.operators.aggregate import to_declared_layout
+from meterflow.operators.duplicates import distinct_requests
+from meterflow.operators.flatten import contributions, usage_lines, value_rows
 from meterflow.operators.rules import PERMISSIVE, STRICT
-from meterflow.plans.daily_usage import run_daily_usage
+from meterflow.operators.user_function import usage_lines_by_function
+from meterflow.plans.daily_usage import daily_usage_of, run_daily_usage
 from meterflow.schema import DAILY_USAGE_SCHEMA
 from meterflow.session import work_path
 from meterflow.sources.requests import (
+    APPS_TABLE,
     LATE_REQUESTS_TABLE,
     REQUESTS_TABLE,
+    read_requests,
+    read_table,
     table_path,
 )
 
@@ -31,6 +39,18 @@ def _late(data_dir: str) -> str:
     return table_path(data_dir, LATE_REQUESTS_TABLE)
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_requests(spark, [_main(data_dir)])
+
+
+def _late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_requests(spark, [_late(data_dir)])
+
+
+def _apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, APPS_TABLE)
+
+
 def _run_usage_job(spark: SparkSession, paths: list[str], rules, name: str) -> DataFrame:
     out = run_daily_usage(spark, paths, work_path(spark, name), rules)
     return spark.read.schema(DAILY_USAGE_SCHEMA).parquet(out)
@@ -61,3 +81,242 @@ def daily_usage_permissive_two_paths(spark: SparkSession, data_dir: str) -> Data
 def daily_usage_declared_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict daily usage in the declared layout: ``date`` first, as days since the epoch."""
     return to_declared_layout(daily_usage_strict(spark, data_dir))
+
+
+def scan_request_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the main log and the late delivery, read as one table with the declared schema."""
+    return read_requests(spark, [_main(data_dir), _late(data_dir)])
+
+
+def explode_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per contribution, keeping the request's columns."""
+    return contributions(_requests(spark, data_dir))
+
+
+def explode_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per value, keeping the request's and the contribution's columns."""
+    return value_rows(_requests(spark, data_dir))
+
+
+def contribution_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contribution's value count and absolute and signed occurrence totals."""
+    return traffic.contribution_totals(_requests(spark, data_dir))
+
+
+def occurrence_total_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contribution's absolute total through the session SQL function ``val_occurrences``."""
+    return traffic.occurrence_totals_by_function(_requests(spark, data_dir))
+
+
+def billable_tracked_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of track contributions with external actions, as flat value rows."""
+    return traffic.tracked_events(_requests(spark, data_dir))
+
+
+def billable_advanced_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States of advance contributions, as flat value rows."""
+    return traffic.advanced_states(_requests(spark, data_dir))
+
+
+def billable_set_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes and localizations of set-user-attributes contributions, as flat value rows."""
+    return traffic.set_attributes(_requests(spark, data_dir))
+
+
+def usage_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every strictly billed value with its UTC day and allocated operations, before grouping."""
+    return reports.strict_lines(_requests(spark, data_dir)).select(
+        "app_id", "server_time", "date", "kind", "value", "cnt", "ops"
+    )
+
+
+def usage_lines_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every permissively billed value with its time (epoch ms) and allocated operations."""
+    lines = usage_lines(_requests(spark, data_dir), PERMISSIVE)
+    return lines.select("app_id", lines["server_time"].alias("date"), "kind", "value", "cnt", "ops")
+
+
+def usage_lines_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permissive usage lines produced by a user-written row-to-rows function."""
+    return usage_lines_by_function(_requests(spark, data_dir))
+
+
+def audit_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the nine required request fields."""
+    return validate.audit_required_fields(_requests(spark, data_dir))
+
+
+def dropped_value_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, values not billed under strict rules, counted by reason."""
+    return traffic.dropped_value_reasons(_requests(spark, data_dir))
+
+
+def zero_total_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day, attribute contributions whose absolute or signed total is zero."""
+    return traffic.zero_total_contributions(_requests(spark, data_dir))
+
+
+def daily_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day: rows, distinct request ids, contributions and accounted operations."""
+    return traffic.daily_request_counts(_requests(spark, data_dir))
+
+
+def billable_actions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, day and action code: contributions, actions and contributions with external actions."""
+    return traffic.billable_actions_daily(_requests(spark, data_dir))
+
+
+def users_updated_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day: rows, users updated and users with billable actions."""
+    return traffic.users_updated_daily(_requests(spark, data_dir))
+
+
+def request_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per number of contributions, with value counts, to expose nesting skew."""
+    return traffic.request_size_distribution(_requests(spark, data_dir))
+
+
+def app_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps ranked by their share of request rows."""
+    return traffic.app_request_share(_requests(spark, data_dir))
+
+
+def request_ops_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day: accounted operations against strictly allocated operations."""
+    return traffic.request_ops_reconciliation(_requests(spark, data_dir))
+
+
+def long_value_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and kind: names longer than 256 code points."""
+    return traffic.long_value_names(_requests(spark, data_dir))
+
+
+def daily_usage_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict usage per app, day and kind."""
+    return reports.daily_usage_by_kind(_requests(spark, data_dir))
+
+
+def daily_ops_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day: distinct names, occurrences and operations under strict rules."""
+    return reports.daily_ops_per_app(_requests(spark, data_dir))
+
+
+def hourly_usage_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict usage per app, UTC hour, kind and name."""
+    return reports.hourly_usage(_requests(spark, data_dir))
+
+
+def monthly_invoice_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict operations and occurrences per app and calendar month, with the app's name."""
+    return reports.monthly_usage(_requests(spark, data_dir), _apps(spark, data_dir))
+
+
+def kind_mix_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, strict occurrences split by kind."""
+    return reports.kind_mix_per_app(_requests(spark, data_dir))
+
+
+def usage_rollup_app_kind_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict usage rolled up from (app, day, kind) to (app, day), app and grand total."""
+    return reports.usage_rollup(_requests(spark, data_dir))
+
+
+def top_values_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's ten most used names per kind."""
+    return reports.top_values_per_app(_requests(spark, data_dir))
+
+
+def top_apps_by_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty apps with the most strictly billed operations, with names."""
+    return reports.top_apps_by_ops(_requests(spark, data_dir), _apps(spark, data_dir))
+
+
+def new_value_names_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, day and kind, the names billed for the first time."""
+    return reports.new_value_names_per_day(_requests(spark, data_dir))
+
+
+def value_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, kind and name: first and last billed day and active days."""
+    return reports.value_first_last_seen(_requests(spark, data_dir))
+
+
+def rolling_7day_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily strict operations per app with a trailing seven-day sum."""
+    return reports.rolling_7day_ops(_requests(spark, data_dir))
+
+
+def month_to_date_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily strict operations per app with the month-to-date running total."""
+    return reports.month_to_date_ops(_requests(spark, data_dir))
+
+
+def usage_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App days whose strict operations exceed three times the previous week's average."""
+    return reports.usage_anomaly_days(_requests(spark, data_dir))
+
+
+def daily_usage_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict daily usage with days cut in each app's own time zone."""
+    return reports.daily_usage_local_day(_requests(spark, data_dir), _apps(spark, data_dir))
+
+
+def app_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app's traffic and strict usage, including apps that sent nothing."""
+    return app_reports.app_usage_summary(_requests(spark, data_dir), _apps(spark, data_dir))
+
+
+def orphan_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and strict usage of customer ids missing from the apps table."""
+    return app_reports.orphan_customer_usage(_requests(spark, data_dir), _apps(spark, data_dir))
+
+
+def app_lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps with requests sent before creation or after deletion."""
+    return app_reports.app_lifecycle_violations(_requests(spark, data_dir), _apps(spark, data_dir))
+
+
+def value_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that differ only in case, surrounding white space or Unicode composition."""
+    return names.value_name_variants(_requests(spark, data_dir))
+
+
+def daily_usage_normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict daily usage with name variants merged."""
+    return names.daily_usage_normalized_names(_requests(spark, data_dir))
+
+
+def rule_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily usage groups where strict and permissive rules disagree."""
+    return rule_diff.rule_set_diff(_requests(spark, data_dir))
+
+
+def duplicate_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request ids delivered more than once across both deliveries, and whether the copies agree."""
+    return duplicates.duplicate_request_ids(_requests(spark, data_dir), _late_requests(spark, data_dir))
+
+
+def daily_usage_strict_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict daily usage of both deliveries after dropping exact re-delivered copies."""
+    both = _requests(spark, data_dir).unionByName(_late_requests(spark, data_dir))
+    return daily_usage_of(distinct_requests(both), STRICT)
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day of the late delivery: re-delivered and new rows."""
+    return duplicates.late_arrivals_report(_requests(spark, data_dir), _late_requests(spark, data_dir))
+
+
+def approx_distinct_names_per_app_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct billed names per app and day (HyperLogLog)."""
+    return sketches.approx_distinct_names_per_app_day(_requests(spark, data_dir))
+
+
+def approx_request_ops_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, approximate quantiles of operations per request."""
+    return sketches.approx_request_ops_quantiles(_requests(spark, data_dir))
+
+
+def approx_frequent_value_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind, names making up at least one percent of strict lines."""
+    return sketches.frequent_value_names(_requests(spark, data_dir))
