@@ -18,6 +18,7 @@ from meterflow.operators.duplicates import distinct_requests
 from meterflow.operators.flatten import contributions, usage_lines, value_rows
 from meterflow.operators.rules import PERMISSIVE, STRICT
 from meterflow.operators.user_function import usage_lines_by_function
+from meterflow.plans import incremental, merge, quarantine
 from meterflow.plans.daily_usage import daily_usage_of, run_daily_usage
 from meterflow.schema import DAILY_USAGE_SCHEMA
 from meterflow.session import work_path
@@ -320,3 +321,24 @@ def approx_request_ops_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_value_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kind, names making up at least one percent of strict lines."""
     return sketches.frequent_value_names(_requests(spark, data_dir))
+
+
+def validate_and_quarantine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing request rows with their reason, from the job that writes a clean and a quarantine table."""
+    out = quarantine.run_validation(spark, [_main(data_dir)], work_path(spark, "validated-requests"))
+    return quarantine.quarantined_rows(spark, out)
+
+
+def daily_usage_incremental_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict daily usage built one UTC day at a time into a date-partitioned, restartable table."""
+    out = work_path(spark, "daily-usage-by-day")
+    incremental.build_by_day(spark, [_main(data_dir)], out)
+    return incremental.read_day_table(spark, out)
+
+
+def merge_late_requests_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict daily usage of the main log with the late delivery merged in by upsert."""
+    table = work_path(spark, "daily-usage-merged")
+    merge.write_usage_table(spark, [_main(data_dir)], table, batch_id=REQUESTS_TABLE)
+    merge.merge_batch(spark, [_late(data_dir)], table, batch_id=LATE_REQUESTS_TABLE)
+    return merge.read_usage_table(spark, table)
