@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import apps as app_reports
-from meterflow.operators import duplicates, names, reports, rule_diff, sketches, traffic, validate
+from meterflow.operators import (
+    duplicates,
+    forecast,
+    names,
+    reports,
+    rule_diff,
+    segments,
+    sketches,
+    traffic,
+    validate,
+)
 from meterflow.operators.aggregate import to_declared_layout
 from meterflow.operators.duplicates import distinct_requests
 from meterflow.operators.flatten import contributions, usage_lines, value_rows
@@ -342,3 +352,13 @@ def merge_late_requests_daily_usage(spark: SparkSession, data_dir: str) -> DataF
     merge.write_usage_table(spark, [_main(data_dir)], table, batch_id=REQUESTS_TABLE)
     merge.merge_batch(spark, [_late(data_dir)], table, batch_id=LATE_REQUESTS_TABLE)
     return merge.read_usage_table(spark, table)
+
+
+def ops_forecast_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's strict daily operations forecast for the seven days after the input."""
+    return forecast.ops_forecast_per_app(_requests(spark, data_dir))
+
+
+def app_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps segmented by usage mix across kinds, hours and volume (k-means)."""
+    return segments.app_usage_clusters(_requests(spark, data_dir), _apps(spark, data_dir))
