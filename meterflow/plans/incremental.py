@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from meterflow.operators.flatten import dated_lines
 from meterflow.operators.rules import STRICT, RuleSet
 from meterflow.schema import DAILY_USAGE_SCHEMA
-from meterflow.sources.requests import read_requests, refuse_overlap, require_paths
+from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
 LINES_SCHEMA = T.StructType(
     [
@@ -80,7 +80,7 @@ def build_by_day(
 
     if ("lines", None) not in done:
         lines = dated_lines(read_requests(spark, paths), rules).select(*LINES_SCHEMA.fieldNames())
-        lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(lines_path)
+        write_partitioned(lines, lines_path, "date")
         _commit(spark, output_path, "lines", None)
 
     lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
@@ -98,12 +98,7 @@ def build_by_day(
             .agg(F.sum("cnt").alias("cnt"), F.sum("ops").alias("ops"))
             .select(*TABLE_SCHEMA.fieldNames())
         )
-        (
-            usage.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(output_path)
-        )
+        write_partitioned(usage, output_path, "date", replace_all=False)
         _commit(spark, output_path, "day", day)
         built.append(day)
     return built

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from meterflow.operators.rules import STRICT, RuleSet
 from meterflow.plans.daily_usage import daily_usage_of
 from meterflow.schema import DAILY_USAGE_KEYS, DAILY_USAGE_SCHEMA
-from meterflow.sources.requests import read_requests, refuse_overlap, require_paths
+from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
 TABLE_SCHEMA = T.StructType(
     [f for f in DAILY_USAGE_SCHEMA.fields if f.name != "date"]
@@ -32,17 +32,6 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def _write_dates(df: DataFrame, table_path: str) -> None:
-    """Replace exactly the date partitions present in ``df``."""
-    (
-        df.select(*TABLE_SCHEMA.fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(table_path)
-    )
-
-
 def write_usage_table(
     spark: SparkSession, input_paths: Iterable[str] | str, table_path: str, batch_id: str, rules: RuleSet = STRICT
 ) -> str:
@@ -51,13 +40,7 @@ def write_usage_table(
     refuse_overlap(table_path, paths)
     usage = daily_usage_of(read_requests(spark, paths), rules)
     usage = usage.withColumn("merged_batches", F.array(F.lit(batch_id)))
-    (
-        usage.select(*TABLE_SCHEMA.fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("date")
-        .parquet(table_path)
-    )
+    write_partitioned(usage.select(*TABLE_SCHEMA.fieldNames()), table_path, "date")
     return table_path
 
 
@@ -92,14 +75,8 @@ def merge_batch(
         )
     )
     staging = f"{table_path}/_merge_staging"
-    (
-        merged.select(*TABLE_SCHEMA.fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("date")
-        .parquet(staging)
-    )
-    _write_dates(spark.read.schema(TABLE_SCHEMA).parquet(staging), table_path)
+    write_partitioned(merged.select(*TABLE_SCHEMA.fieldNames()), staging, "date")
+    write_partitioned(spark.read.schema(TABLE_SCHEMA).parquet(staging), table_path, "date", replace_all=False)
 
 
 def read_usage_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators.validate import with_failure_reason
 from meterflow.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-from meterflow.sources.requests import read_requests, refuse_overlap, require_paths
+from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
@@ -33,13 +33,7 @@ def run_validation(spark: SparkSession, input_paths: Iterable[str] | str, output
     refuse_overlap(output_path, paths)
     checked = with_failure_reason(read_requests(spark, paths))
     status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    (
-        checked.withColumn("status", status)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("status")
-        .parquet(output_path)
-    )
+    write_partitioned(checked.withColumn("status", status), output_path, "status")
     return output_path
 
 

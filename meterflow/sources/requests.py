@@ -88,3 +88,22 @@ def write_parquet(df: DataFrame, path: str, *, files: int | None = None, partiti
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, partition: str, *, replace_all: bool = True) -> None:
+    """Write ``df`` as Parquet partitioned by ``partition``.
+
+    ``replace_all`` replaces the whole folder; otherwise only the partitions
+    present in ``df`` are replaced (dynamic partition overwrite) and the others
+    are kept. The ``rebalance`` hint clusters rows by the partition column and
+    lets adaptive execution split oversized groups and merge small ones, so
+    each partition gets a few well-sized files instead of one per task, and a
+    very large partition is still written by many tasks.
+    """
+    (
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
