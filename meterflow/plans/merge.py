@@ -26,6 +26,10 @@ from meterflow.plans.daily_usage import daily_usage_of
 from meterflow.schema import DAILY_USAGE_KEYS, DAILY_USAGE_SCHEMA
 from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
+USAGE_TABLE_SCHEMA = T.StructType(
+    [f for f in DAILY_USAGE_SCHEMA.fields if f.name != "date"] + [T.StructField("date", T.DateType())]
+)
+USAGE_COLUMNS = USAGE_TABLE_SCHEMA.fieldNames()
 TABLE_SCHEMA = T.StructType(
     [f for f in DAILY_USAGE_SCHEMA.fields if f.name != "date"]
     + [T.StructField("merged_batches", T.ArrayType(T.StringType())), T.StructField("date", T.DateType())]
@@ -49,13 +53,18 @@ def merge_batch(
 ) -> None:
     """Upsert the daily usage of a batch into the table, keyed by app, date, kind and name.
 
-    The merged partitions are staged under ``<table>/_merge_staging`` first
-    (which also cuts the plan's dependency on the partitions being replaced)
-    and then swapped in.
+    The batch's daily usage is written once to ``<table>/_merge_staging/batch``
+    (the input is scanned once, and every later step reads the small
+    aggregated table). The merged partitions are staged under
+    ``<table>/_merge_staging/merged``, which also cuts the plan's dependency
+    on the partitions being replaced, and then swapped in.
     """
     paths = require_paths(input_paths)
     refuse_overlap(table_path, paths)
-    batch = daily_usage_of(read_requests(spark, paths), rules)
+    staging = f"{table_path}/_merge_staging"
+    batch_usage = daily_usage_of(read_requests(spark, paths), rules)
+    write_partitioned(batch_usage.select(*USAGE_COLUMNS), f"{staging}/batch", "date")
+    batch = spark.read.schema(USAGE_TABLE_SCHEMA).parquet(f"{staging}/batch")
     touched = batch.select("date").distinct()
     existing = spark.read.schema(TABLE_SCHEMA).parquet(table_path).join(touched, "date", "left_semi")
     applied = existing.where(F.array_contains("merged_batches", batch_id)).select("date").distinct()
@@ -74,9 +83,9 @@ def merge_batch(
             F.array_union(F.coalesce(F.col("before"), F.array().cast("array<string>")), F.array(F.lit(batch_id))),
         )
     )
-    staging = f"{table_path}/_merge_staging"
-    write_partitioned(merged.select(*TABLE_SCHEMA.fieldNames()), staging, "date")
-    write_partitioned(spark.read.schema(TABLE_SCHEMA).parquet(staging), table_path, "date", replace_all=False)
+    write_partitioned(merged.select(*TABLE_SCHEMA.fieldNames()), f"{staging}/merged", "date")
+    merged_table = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged")
+    write_partitioned(merged_table, table_path, "date", replace_all=False)
 
 
 def read_usage_table(spark: SparkSession, table_path: str) -> DataFrame:
