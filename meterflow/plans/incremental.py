@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators.flatten import dated_lines
 from meterflow.operators.rules import STRICT, RuleSet
-from meterflow.schema import DAILY_USAGE_SCHEMA
+from meterflow.schema import DAILY_USAGE_SCHEMA, UNBILLED_FIELDS
 from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
 LINES_SCHEMA = T.StructType(
@@ -79,7 +79,7 @@ def build_by_day(
     done = {(r.step, r.date) for r in _commits(spark, output_path).collect()}
 
     if ("lines", None) not in done:
-        lines = dated_lines(read_requests(spark, paths), rules).select(*LINES_SCHEMA.fieldNames())
+        lines = dated_lines(read_requests(spark, paths, skip=UNBILLED_FIELDS), rules).select(*LINES_SCHEMA.fieldNames())
         write_partitioned(lines, lines_path, "date")
         _commit(spark, output_path, "lines", None)
 
@@ -98,7 +98,7 @@ def build_by_day(
             .agg(F.sum("cnt").alias("cnt"), F.sum("ops").alias("ops"))
             .select(*TABLE_SCHEMA.fieldNames())
         )
-        write_partitioned(usage, output_path, "date", replace_all=False)
+        write_partitioned(usage, output_path, "date", replace_all=False, rebalance=False)
         _commit(spark, output_path, "day", day)
         built.append(day)
     return built

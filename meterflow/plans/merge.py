@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators.rules import STRICT, RuleSet
 from meterflow.plans.daily_usage import daily_usage_of
-from meterflow.schema import DAILY_USAGE_KEYS, DAILY_USAGE_SCHEMA
+from meterflow.schema import DAILY_USAGE_KEYS, DAILY_USAGE_SCHEMA, UNBILLED_FIELDS
 from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
 USAGE_TABLE_SCHEMA = T.StructType(
@@ -42,7 +42,7 @@ def write_usage_table(
     """Write the daily usage of the first batch as a new date-partitioned table (replacing it)."""
     paths = require_paths(input_paths)
     refuse_overlap(table_path, paths)
-    usage = daily_usage_of(read_requests(spark, paths), rules)
+    usage = daily_usage_of(read_requests(spark, paths, skip=UNBILLED_FIELDS), rules)
     usage = usage.withColumn("merged_batches", F.array(F.lit(batch_id)))
     write_partitioned(usage.select(*TABLE_SCHEMA.fieldNames()), table_path, "date")
     return table_path
@@ -62,7 +62,7 @@ def merge_batch(
     paths = require_paths(input_paths)
     refuse_overlap(table_path, paths)
     staging = f"{table_path}/_merge_staging"
-    batch_usage = daily_usage_of(read_requests(spark, paths), rules)
+    batch_usage = daily_usage_of(read_requests(spark, paths, skip=UNBILLED_FIELDS), rules)
     write_partitioned(batch_usage.select(*USAGE_COLUMNS), f"{staging}/batch", "date")
     batch = spark.read.schema(USAGE_TABLE_SCHEMA).parquet(f"{staging}/batch")
     touched = batch.select("date").distinct()
@@ -85,7 +85,7 @@ def merge_batch(
     )
     write_partitioned(merged.select(*TABLE_SCHEMA.fieldNames()), f"{staging}/merged", "date")
     merged_table = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged")
-    write_partitioned(merged_table, table_path, "date", replace_all=False)
+    write_partitioned(merged_table, table_path, "date", replace_all=False, rebalance=False)
 
 
 def read_usage_table(spark: SparkSession, table_path: str) -> DataFrame:

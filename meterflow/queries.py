@@ -30,7 +30,7 @@ from meterflow.operators.rules import PERMISSIVE, STRICT
 from meterflow.operators.user_function import usage_lines_by_function
 from meterflow.plans import incremental, merge, quarantine
 from meterflow.plans.daily_usage import daily_usage_of, run_daily_usage
-from meterflow.schema import DAILY_USAGE_SCHEMA
+from meterflow.schema import DAILY_USAGE_SCHEMA, UNBILLED_FIELDS
 from meterflow.session import work_path
 from meterflow.sources.requests import (
     APPS_TABLE,
@@ -54,6 +54,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, [_main(data_dir)])
 
 
+def _billed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log without the fields billing never reads (not scanned at all)."""
+    return read_requests(spark, [_main(data_dir)], skip=UNBILLED_FIELDS)
+
+
 def _late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, [_late(data_dir)])
 
@@ -136,20 +141,20 @@ def billable_set_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every strictly billed value with its UTC day and allocated operations, before grouping."""
-    return reports.strict_lines(_requests(spark, data_dir)).select(
+    return reports.strict_lines(_billed(spark, data_dir)).select(
         "app_id", "server_time", "date", "kind", "value", "cnt", "ops"
     )
 
 
 def usage_lines_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every permissively billed value with its time (epoch ms) and allocated operations."""
-    lines = usage_lines(_requests(spark, data_dir), PERMISSIVE)
+    lines = usage_lines(_billed(spark, data_dir), PERMISSIVE)
     return lines.select("app_id", lines["server_time"].alias("date"), "kind", "value", "cnt", "ops")
 
 
 def usage_lines_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permissive usage lines produced by a user-written row-to-rows function."""
-    return usage_lines_by_function(_requests(spark, data_dir))
+    return usage_lines_by_function(_billed(spark, data_dir))
 
 
 def audit_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,17 +189,17 @@ def users_updated_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per number of contributions, with value counts, to expose nesting skew."""
-    return traffic.request_size_distribution(_requests(spark, data_dir))
+    return traffic.request_size_distribution(_billed(spark, data_dir))
 
 
 def app_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps ranked by their share of request rows."""
-    return traffic.app_request_share(_requests(spark, data_dir))
+    return traffic.app_request_share(_billed(spark, data_dir))
 
 
 def request_ops_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app and day: accounted operations against strictly allocated operations."""
-    return traffic.request_ops_reconciliation(_requests(spark, data_dir))
+    return traffic.request_ops_reconciliation(_billed(spark, data_dir))
 
 
 def long_value_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,87 +209,87 @@ def long_value_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_usage_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict usage per app, day and kind."""
-    return reports.daily_usage_by_kind(_requests(spark, data_dir))
+    return reports.daily_usage_by_kind(_billed(spark, data_dir))
 
 
 def daily_ops_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app and day: distinct names, occurrences and operations under strict rules."""
-    return reports.daily_ops_per_app(_requests(spark, data_dir))
+    return reports.daily_ops_per_app(_billed(spark, data_dir))
 
 
 def hourly_usage_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict usage per app, UTC hour, kind and name."""
-    return reports.hourly_usage(_requests(spark, data_dir))
+    return reports.hourly_usage(_billed(spark, data_dir))
 
 
 def monthly_invoice_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict operations and occurrences per app and calendar month, with the app's name."""
-    return reports.monthly_usage(_requests(spark, data_dir), _apps(spark, data_dir))
+    return reports.monthly_usage(_billed(spark, data_dir), _apps(spark, data_dir))
 
 
 def kind_mix_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app, strict occurrences split by kind."""
-    return reports.kind_mix_per_app(_requests(spark, data_dir))
+    return reports.kind_mix_per_app(_billed(spark, data_dir))
 
 
 def usage_rollup_app_kind_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict usage rolled up from (app, day, kind) to (app, day), app and grand total."""
-    return reports.usage_rollup(_requests(spark, data_dir))
+    return reports.usage_rollup(_billed(spark, data_dir))
 
 
 def top_values_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's ten most used names per kind."""
-    return reports.top_values_per_app(_requests(spark, data_dir))
+    return reports.top_values_per_app(_billed(spark, data_dir))
 
 
 def top_apps_by_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty apps with the most strictly billed operations, with names."""
-    return reports.top_apps_by_ops(_requests(spark, data_dir), _apps(spark, data_dir))
+    return reports.top_apps_by_ops(_billed(spark, data_dir), _apps(spark, data_dir))
 
 
 def new_value_names_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app, day and kind, the names billed for the first time."""
-    return reports.new_value_names_per_day(_requests(spark, data_dir))
+    return reports.new_value_names_per_day(_billed(spark, data_dir))
 
 
 def value_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app, kind and name: first and last billed day and active days."""
-    return reports.value_first_last_seen(_requests(spark, data_dir))
+    return reports.value_first_last_seen(_billed(spark, data_dir))
 
 
 def rolling_7day_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily strict operations per app with a trailing seven-day sum."""
-    return reports.rolling_7day_ops(_requests(spark, data_dir))
+    return reports.rolling_7day_ops(_billed(spark, data_dir))
 
 
 def month_to_date_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily strict operations per app with the month-to-date running total."""
-    return reports.month_to_date_ops(_requests(spark, data_dir))
+    return reports.month_to_date_ops(_billed(spark, data_dir))
 
 
 def usage_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """App days whose strict operations exceed three times the previous week's average."""
-    return reports.usage_anomaly_days(_requests(spark, data_dir))
+    return reports.usage_anomaly_days(_billed(spark, data_dir))
 
 
 def daily_usage_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict daily usage with days cut in each app's own time zone."""
-    return reports.daily_usage_local_day(_requests(spark, data_dir), _apps(spark, data_dir))
+    return reports.daily_usage_local_day(_billed(spark, data_dir), _apps(spark, data_dir))
 
 
 def app_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app's traffic and strict usage, including apps that sent nothing."""
-    return app_reports.app_usage_summary(_requests(spark, data_dir), _apps(spark, data_dir))
+    return app_reports.app_usage_summary(_billed(spark, data_dir), _apps(spark, data_dir))
 
 
 def orphan_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and strict usage of customer ids missing from the apps table."""
-    return app_reports.orphan_customer_usage(_requests(spark, data_dir), _apps(spark, data_dir))
+    return app_reports.orphan_customer_usage(_billed(spark, data_dir), _apps(spark, data_dir))
 
 
 def app_lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps with requests sent before creation or after deletion."""
-    return app_reports.app_lifecycle_violations(_requests(spark, data_dir), _apps(spark, data_dir))
+    return app_reports.app_lifecycle_violations(_billed(spark, data_dir), _apps(spark, data_dir))
 
 
 def value_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,12 +299,12 @@ def value_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_usage_normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict daily usage with name variants merged."""
-    return names.daily_usage_normalized_names(_requests(spark, data_dir))
+    return names.daily_usage_normalized_names(_billed(spark, data_dir))
 
 
 def rule_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage groups where strict and permissive rules disagree."""
-    return rule_diff.rule_set_diff(_requests(spark, data_dir))
+    return rule_diff.rule_set_diff(_billed(spark, data_dir))
 
 
 def duplicate_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,17 +325,17 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_names_per_app_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct billed names per app and day (HyperLogLog)."""
-    return sketches.approx_distinct_names_per_app_day(_requests(spark, data_dir))
+    return sketches.approx_distinct_names_per_app_day(_billed(spark, data_dir))
 
 
 def approx_request_ops_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app, approximate quantiles of operations per request."""
-    return sketches.approx_request_ops_quantiles(_requests(spark, data_dir))
+    return sketches.approx_request_ops_quantiles(_billed(spark, data_dir))
 
 
 def approx_frequent_value_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kind, names making up at least one percent of strict lines."""
-    return sketches.frequent_value_names(_requests(spark, data_dir))
+    return sketches.frequent_value_names(_billed(spark, data_dir))
 
 
 def validate_and_quarantine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,9 +361,9 @@ def merge_late_requests_daily_usage(spark: SparkSession, data_dir: str) -> DataF
 
 def ops_forecast_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's strict daily operations forecast for the seven days after the input."""
-    return forecast.ops_forecast_per_app(_requests(spark, data_dir))
+    return forecast.ops_forecast_per_app(_billed(spark, data_dir))
 
 
 def app_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps segmented by usage mix across kinds, hours and volume (k-means)."""
-    return segments.app_usage_clusters(_requests(spark, data_dir), _apps(spark, data_dir))
+    return segments.app_usage_clusters(_billed(spark, data_dir), _apps(spark, data_dir))

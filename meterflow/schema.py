@@ -65,6 +65,30 @@ REQUEST_SCHEMA = T.StructType(
 
 REQUEST_COLUMNS = tuple(f.name for f in REQUEST_SCHEMA.fields)
 
+# Fields the billing rules never read; jobs leave them out of the read schema.
+# Spark prunes unused top-level columns by itself, but not nested fields of
+# arrays that are exploded, so the scan would otherwise read them.
+UNBILLED_FIELDS = ("request_id", "contrib.user_index")
+
+
+def without_fields(schema: T.StructType, dotted: tuple[str, ...]) -> T.StructType:
+    """``schema`` without the fields named by dotted paths (through arrays of structs)."""
+
+    def prune(dtype: T.DataType, paths: list[list[str]]) -> T.DataType:
+        if isinstance(dtype, T.ArrayType):
+            return T.ArrayType(prune(dtype.elementType, paths), dtype.containsNull)
+        if not isinstance(dtype, T.StructType):
+            return dtype
+        fields = []
+        for f in dtype.fields:
+            if [f.name] in paths:
+                continue
+            below = [p[1:] for p in paths if len(p) > 1 and p[0] == f.name]
+            fields.append(T.StructField(f.name, prune(f.dataType, below) if below else f.dataType, f.nullable))
+        return T.StructType(fields)
+
+    return prune(schema, [p.split(".") for p in dotted])
+
 # Fields the request schema declares required, in validation order.
 REQUIRED_FIELDS = (
     "server_time",

@@ -15,7 +15,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.schema import REQUEST_SCHEMA
+from meterflow.schema import REQUEST_SCHEMA, without_fields
 
 REQUESTS_TABLE = "billing_requests"
 LATE_REQUESTS_TABLE = "billing_requests_late"
@@ -32,9 +32,14 @@ def require_paths(paths: Iterable[str] | str) -> list[str]:
     return paths
 
 
-def read_requests(spark: SparkSession, paths: Iterable[str] | str) -> DataFrame:
-    """Read one or more folders or files of request records as one table."""
-    return spark.read.schema(REQUEST_SCHEMA).parquet(*require_paths(paths))
+def read_requests(spark: SparkSession, paths: Iterable[str] | str, skip: tuple[str, ...] = ()) -> DataFrame:
+    """Read one or more folders or files of request records as one table.
+
+    ``skip`` leaves fields out of the declared schema by dotted path (for
+    example ``contrib.user_index``), so that the scan does not read them.
+    """
+    schema = without_fields(REQUEST_SCHEMA, skip) if skip else REQUEST_SCHEMA
+    return spark.read.schema(schema).parquet(*require_paths(paths))
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -90,7 +95,9 @@ def write_parquet(df: DataFrame, path: str, *, files: int | None = None, partiti
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str, *, replace_all: bool = True) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition: str, *, replace_all: bool = True, rebalance: bool = True
+) -> None:
     """Write ``df`` as Parquet partitioned by ``partition``.
 
     ``replace_all`` replaces the whole folder; otherwise only the partitions
@@ -98,11 +105,15 @@ def write_partitioned(df: DataFrame, path: str, partition: str, *, replace_all:
     are kept. The ``rebalance`` hint clusters rows by the partition column and
     lets adaptive execution split oversized groups and merge small ones, so
     each partition gets a few well-sized files instead of one per task, and a
-    very large partition is still written by many tasks.
+    very large partition is still written by many tasks. Pass
+    ``rebalance=False`` when every input task already holds a single
+    partition's rows (a copy of a partitioned table, or one day's data), which
+    saves the extra shuffle.
     """
+    if rebalance:
+        df = df.hint("rebalance", partition)
     (
-        df.hint("rebalance", partition)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(partition)
         .parquet(path)
