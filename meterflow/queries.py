@@ -10,6 +10,7 @@ session's checkpoint root and return the table read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators import apps as app_reports
 from meterflow.operators import (
@@ -25,7 +26,7 @@ from meterflow.operators import (
 )
 from meterflow.operators.aggregate import to_declared_layout
 from meterflow.operators.duplicates import distinct_requests
-from meterflow.operators.flatten import contributions, usage_lines, value_rows
+from meterflow.operators.flatten import contributions, line_array, usage_lines, value_rows
 from meterflow.operators.rules import PERMISSIVE, STRICT
 from meterflow.operators.user_function import usage_lines_by_function
 from meterflow.plans import incremental, merge, quarantine
@@ -367,3 +368,15 @@ def ops_forecast_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps segmented by usage mix across kinds, hours and volume (k-means)."""
     return segments.app_usage_clusters(_billed(spark, data_dir), _apps(spark, data_dir))
+
+
+def usage_lines_permissive_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permissive usage lines built inside each request with higher-order functions and one inline.
+
+    Same rows as :func:`usage_lines_permissive`, without intermediate
+    contribution rows: the other plan shape for requests with few values.
+    """
+    requests = _billed(spark, data_dir)
+    return requests.select(
+        F.col("customer_id").alias("app_id"), F.col("server_time").alias("date"), F.inline(line_array(PERMISSIVE))
+    )
