@@ -7,12 +7,13 @@ its final grouped aggregate, which Spark pre-aggregates map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import utc_day
 from meterflow.functions.totals import abs_total, register_occurrence_total, signed_total
 from meterflow.operators.flatten import contributions, line_array, line_measures, value_rows
+from meterflow.operators.ranking import global_row_number
 from meterflow.operators.rules import (
     STRICT,
     advanced_state,
@@ -173,18 +174,14 @@ def request_size_distribution(requests: DataFrame) -> DataFrame:
 def app_request_share(requests: DataFrame) -> DataFrame:
     """Apps ranked by their share of request rows (ties by app id).
 
-    The ranking window runs over the per-app counts, one row per app, after
-    the request rows have been aggregated in parallel.
+    Rows are counted per app in parallel; the total is a scalar subquery and
+    the rank a distributed position in the order (see
+    :func:`meterflow.operators.ranking.global_row_number`).
     """
     per_app = requests.groupBy(F.col("customer_id").alias("app_id")).agg(F.count(F.lit(1)).alias("requests"))
-    everything = Window.partitionBy()
-    ranked = Window.orderBy(F.col("requests").desc(), F.col("app_id").asc())
-    return per_app.select(
-        "app_id",
-        "requests",
-        (F.col("requests") / F.sum("requests").over(everything)).alias("share"),
-        F.row_number().over(ranked).cast("int").alias("rank"),
-    )
+    total = per_app.agg(F.sum("requests")).scalar()
+    ranked = global_row_number(per_app, [F.col("requests").desc(), F.col("app_id").asc()], "rank")
+    return ranked.select("app_id", "requests", (F.col("requests") / total).alias("share"), "rank")
 
 
 def request_ops_reconciliation(requests: DataFrame) -> DataFrame:
