@@ -3,17 +3,18 @@
 The build survives a stop at any point:
 
 1. The input is read once and its billed lines are written to
-   ``<output>/_lines``, partitioned by day. That step is committed as a whole.
+   ``<output>/_lines``, partitioned by day. That step is committed as a whole
+   by a row in a small Parquet log, ``<output>/_commits``.
 2. Days are then built in order. A day's lines are read from its partition
    only (partition pruning), aggregated, and written over the day's output
-   partition as a whole (dynamic partition overwrite), then the day is
-   committed.
-
-Commits are rows appended to a small Parquet log, ``<output>/_commits``, so
-the job needs nothing but Spark reads and writes on any file system. A restart
-skips committed steps and resumes at the first uncommitted day; a day that was
-written but not yet committed is simply written again, which replaces it.
-Folders starting with ``_`` are ignored by Parquet readers of the table.
+   partition as a whole with dynamic partition overwrite. Spark moves a
+   partition into the table only when the writing job commits, so a day's
+   partition in the table is its commit record.
+
+A restart skips the committed steps and resumes at the first day without a
+partition; a day that was being written when the job stopped is simply
+written again. Folders starting with ``_`` are ignored by Parquet readers of
+the table. On object stores, use an output committer with atomic job commit.
 """
 
 from __future__ import annotations
@@ -60,6 +61,14 @@ def _commit(spark: SparkSession, output_path: str, step: str, day: dt.date | Non
     )
 
 
+def _built_days(spark: SparkSession, output_path: str):
+    """Days whose partition is in the table (only partition values are read)."""
+    try:
+        return spark.read.schema(TABLE_SCHEMA).parquet(output_path).select("date").distinct().collect()
+    except AnalysisException:
+        return []
+
+
 def build_by_day(
     spark: SparkSession,
     input_paths: Iterable[str] | str,
@@ -85,10 +94,11 @@ def build_by_day(
 
     lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
     days = sorted(r.date for r in lines.select("date").distinct().collect())
+    present = {r.date for r in _built_days(spark, output_path)}
     redo = set(rebuild)
     built: list[dt.date] = []
     for day in days:
-        if ("day", day) in done and day not in redo:
+        if day in present and day not in redo:
             continue
         if stop_after_days is not None and len(built) >= stop_after_days:
             break
@@ -99,7 +109,6 @@ def build_by_day(
             .select(*TABLE_SCHEMA.fieldNames())
         )
         write_partitioned(usage, output_path, "date", replace_all=False, rebalance=False)
-        _commit(spark, output_path, "day", day)
         built.append(day)
     return built
 
