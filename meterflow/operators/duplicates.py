@@ -52,29 +52,27 @@ def late_arrivals_report(main: DataFrame, late: DataFrame) -> DataFrame:
     """Per app and UTC day of the late delivery: rows, re-deliveries of main rows, new rows.
 
     ``day_seen`` tells whether the main log has any row for that app and day.
+    Whole rows of both deliveries are counted per distinct content first; one
+    more aggregate per app and day then yields the late rows, those whose
+    content also occurs in the main log, and whether the main log has any
+    content on that day. Two shuffles, each input scanned once, no join.
     """
-    per_content = (
-        _tagged(main, late)
-        .groupBy(*REQUEST_COLUMNS)
-        .agg(F.sum("is_late").alias("late_n"), F.min("is_late").alias("min_late"))
-        .where(F.col("late_n") > 0)
+    per_content = _tagged(main, late).groupBy(*REQUEST_COLUMNS).agg(
+        F.sum("is_late").alias("late_n"), F.min("is_late").alias("min_late")
     )
+    in_main = F.col("min_late") == 0
     per_day = per_content.groupBy(
         F.col("customer_id").alias("app_id"), utc_day(F.col("server_time")).alias("date")
     ).agg(
         F.sum("late_n").cast("long").alias("late_rows"),
-        F.coalesce(F.sum(F.when(F.col("min_late") == 0, F.col("late_n"))), F.lit(0)).cast("long").alias("redelivered"),
-    )
-    main_days = (
-        main.select(F.col("customer_id").alias("app_id"), utc_day(F.col("server_time")).alias("date"))
-        .distinct()
-        .withColumn("day_seen", F.lit(True))
+        F.coalesce(F.sum(F.when(in_main, F.col("late_n"))), F.lit(0)).cast("long").alias("redelivered"),
+        F.max(in_main).alias("day_seen"),
     )
-    return per_day.join(main_days, ["app_id", "date"], "left").select(
+    return per_day.where(F.col("late_rows") > 0).select(
         "app_id",
         "date",
         "late_rows",
         "redelivered",
         (F.col("late_rows") - F.col("redelivered")).alias("new_rows"),
-        F.coalesce(F.col("day_seen"), F.lit(False)).alias("day_seen"),
+        "day_seen",
     )
