@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.reports import daily_ops
+from meterflow.session import materialize
 
 # Days forecast past the last day of the input.
 FORECAST_DAYS = 7
@@ -82,7 +83,8 @@ def forecast_daily_ops(daily: DataFrame, days: int = FORECAST_DAYS) -> DataFrame
     same clipped at zero. A weekday the app has no history for uses the app's
     overall means.
     """
-    trend, by_weekday = fit_weekly_trend(dense_history(daily))
+    # One row per app and day, reused by every branch below.
+    trend, by_weekday = fit_weekly_trend(dense_history(materialize(daily)))
     future = trend.select(
         "app_id", "first_day", "slope", "mean_t", "mean_y", "history_days",
         F.explode(F.sequence(F.lit(1), F.lit(days))).alias("horizon"),

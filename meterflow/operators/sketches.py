@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.reports import strict_lines
+from meterflow.session import materialize
 
 # log2 of the HLL sketch's bucket count: about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -51,11 +52,12 @@ def frequent_value_names(requests: DataFrame, share: float = 0.01) -> DataFrame:
 
     Lines are counted per (kind, name) with a map-side-combined aggregate. The
     per-kind totals are summed from those counts (at most four rows, since
-    strict lines only have the four known kinds) and broadcast back, and the
-    shared per-name shuffle is reused by both branches. The counts reported
+    strict lines only have the four known kinds) and broadcast back; the
+    per-name counts are written once to the checkpoint folder so both
+    branches read them instead of rescanning the input. The counts reported
     are exact, which is within any error bound.
     """
-    per_name = strict_lines(requests).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("lines"))
+    per_name = materialize(strict_lines(requests).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("lines")))
     kind_totals = per_name.groupBy("kind").agg(F.sum("lines").alias("kind_lines"))
     return (
         per_name.join(F.broadcast(kind_totals), "kind")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for; a cluster sizes shuffle partitions and
 # file splits for its own data volume on top of these.
@@ -20,7 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
@@ -43,3 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and return a DataFrame reading it.
+
+    For small aggregated tables that several branches of a plan reuse: each
+    branch then reads the written table instead of recomputing it from the
+    raw input, and the lineage is cut, so a lost executor does not send the
+    recovery back to the input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
