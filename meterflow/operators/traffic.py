@@ -67,7 +67,7 @@ def contribution_totals(requests: DataFrame) -> DataFrame:
         "server_time",
         "action",
         "user_index",
-        F.coalesce(F.size(values), F.lit(0)).cast("int").alias("n_values"),
+        F.coalesce(F.array_size(values), F.lit(0)).cast("int").alias("n_values"),
         F.when(values.isNull(), _long0()).otherwise(abs_total(values)).alias("abs_total"),
         F.when(values.isNull(), _long0()).otherwise(signed_total(values)).alias("signed_total"),
     )
@@ -115,7 +115,7 @@ def daily_request_counts(requests: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("request_id").alias("distinct_ids"),
-        F.sum(F.coalesce(F.size("contrib"), F.lit(0)).cast("long")).alias("contributions"),
+        F.sum(F.coalesce(F.array_size("contrib"), F.lit(0)).cast("long")).alias("contributions"),
         F.sum("operations").alias("operations"),
     )
 
@@ -151,16 +151,16 @@ def users_updated_daily(requests: DataFrame) -> DataFrame:
         F.col("customer_id").alias("app_id"), utc_day(F.col("server_time")).alias("date")
     ).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum(F.coalesce(F.size(users), F.lit(0)).cast("long")).alias("users"),
-        F.sum(F.coalesce(F.size(billable), F.lit(0)).cast("long")).alias("billable_users"),
+        F.sum(F.coalesce(F.array_size(users), F.lit(0)).cast("long")).alias("users"),
+        F.sum(F.coalesce(F.array_size(billable), F.lit(0)).cast("long")).alias("billable_users"),
     )
 
 
 def request_size_distribution(requests: DataFrame) -> DataFrame:
     """Requests per number of contributions, with the values they hold and the largest values array."""
-    n_values = F.transform("contrib", lambda c: F.coalesce(F.size(c["values"]), F.lit(0)))
+    n_values = F.transform("contrib", lambda c: F.coalesce(F.array_size(c["values"]), F.lit(0)))
     per_row = requests.select(
-        F.when(F.col("contrib").isNull(), F.lit(None)).otherwise(F.size("contrib")).cast("int").alias("contributions"),
+        F.when(F.col("contrib").isNull(), F.lit(None)).otherwise(F.array_size("contrib")).cast("int").alias("contributions"),
         F.coalesce(F.aggregate(n_values, _long0(), lambda acc, n: acc + n.cast("long")), _long0()).alias("values"),
         F.coalesce(F.array_max(n_values), F.lit(0)).cast("int").alias("max_values"),
     )

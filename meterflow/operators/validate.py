@@ -17,7 +17,7 @@ from meterflow.schema import REQUIRED_FIELDS
 
 def _count_in_contrib(pred) -> Column:
     """Number of contributions of the row for which ``pred(c)`` holds (0 for NULL arrays)."""
-    return F.coalesce(F.size(F.filter("contrib", pred)), F.lit(0).cast("long")).cast("long")
+    return F.coalesce(F.array_size(F.filter("contrib", pred)), F.lit(0).cast("long")).cast("long")
 
 
 def _count_in_values(pred) -> Column:
@@ -26,7 +26,7 @@ def _count_in_values(pred) -> Column:
         F.aggregate(
             "contrib",
             F.lit(0).cast("long"),
-            lambda acc, c: acc + F.coalesce(F.size(F.filter(c["values"], pred)), F.lit(0).cast("long")).cast("long"),
+            lambda acc, c: acc + F.coalesce(F.array_size(F.filter(c["values"], pred)), F.lit(0).cast("long")).cast("long"),
         ),
         F.lit(0).cast("long"),
     )

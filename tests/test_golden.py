@@ -76,3 +76,26 @@ def test_days_ignore_session_zone(spark):
         assert row.utc == row.local == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("rules", [STRICT, PERMISSIVE], ids=lambda r: r.name)
+def test_results_do_not_depend_on_session_settings(spark, golden, rules):
+    settings = {
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.legacy.sizeOfNull": "true",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        usage = daily_usage_of(golden, rules)
+        got = [tuple(r) for r in usage.select("app_id", "kind", "value", "cnt", "ops").collect()]
+        assert {r.date for r in usage.select("date").collect()} <= {dt.date(2024, 1, 1)}
+        assert_same_rows(got, expected(rules.name))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
