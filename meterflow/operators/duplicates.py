@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import utc_day
+from meterflow.operators.flatten import line_array, line_measures
+from meterflow.operators.rules import STRICT
 from meterflow.schema import REQUEST_COLUMNS
 
 
@@ -76,3 +78,38 @@ def late_arrivals_report(main: DataFrame, late: DataFrame) -> DataFrame:
         (F.col("late_rows") - F.col("redelivered")).alias("new_rows"),
         "day_seen",
     )
+
+
+def request_retry_report(requests: DataFrame) -> DataFrame:
+    """Per app and UTC day: retried requests and the strict usage the retries add.
+
+    A retry is a row whose request id (not NULL), customer, contributions and
+    operations equal those of a row with an earlier ``server_time``; the
+    earliest copy is the original. Rows are first reduced per content and
+    time (exact copies collapse map-side), the earliest time per content is
+    joined back on the content (adaptive execution splits a hot content
+    across tasks), and the retries are summed on their own day: rows, distinct
+    ids, strictly billed occurrences and operations.
+    """
+    m = line_measures(line_array(STRICT))
+    content = F.struct("request_id", "customer_id", "contrib", "operations").alias("content")
+    per_time = (
+        requests.where(F.col("request_id").isNotNull())
+        .select(content, "server_time", m.alias("m"))
+        .groupBy("content", "server_time")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col("m.cnt")).alias("cnt"),
+            F.sum(F.col("m.ops")).alias("ops"),
+        )
+    )
+    first = per_time.groupBy("content").agg(F.min("server_time").alias("first_time"))
+    retries = per_time.join(first, "content").where(F.col("server_time") > F.col("first_time"))
+    return retries.groupBy(
+        F.col("content.customer_id").alias("app_id"), utc_day(F.col("server_time")).alias("date")
+    ).agg(
+        F.sum("rows").alias("retry_rows"),
+        F.count_distinct(F.col("content.request_id")).alias("retried_ids"),
+        F.sum("cnt").alias("cnt"),
+        F.sum("ops").alias("ops"),
+    )

@@ -380,3 +380,8 @@ def usage_lines_permissive_in_place(spark: SparkSession, data_dir: str) -> DataF
     return requests.select(
         F.col("customer_id").alias("app_id"), F.col("server_time").alias("date"), F.inline(line_array(PERMISSIVE))
     )
+
+
+def request_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and day, requests re-sent later with the same id and content, and the strict usage they add."""
+    return duplicates.request_retry_report(_requests(spark, data_dir))
