@@ -86,8 +86,10 @@ def write_parquet(df: DataFrame, path: str, *, files: int | None = None, partiti
     ``files`` caps the number of output files by hash-partitioning the rows
     into that many tasks after the upstream work has run at full parallelism;
     hash partitioning is deterministic, so a retried task rewrites the same rows.
+    ``files=0`` or ``None`` leaves the file count to adaptive execution, which
+    sizes the final partitions by bytes.
     """
-    if files is not None:
+    if files:
         df = df.repartition(files, *df.columns)
     writer = df.write.mode("overwrite")
     if partition_by:
