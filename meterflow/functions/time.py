@@ -58,15 +58,23 @@ def local_day(ms: Column, zone: Column) -> Column:
 
 def iana_zone_names() -> frozenset[str]:
     """Names of the IANA time-zone database, as shipped with Python's tzdata."""
-    # "localtime" and "posixrules" are files of the system zone folder, not zone names.
-    return frozenset(zoneinfo.available_timezones()) - {"localtime", "posixrules"}
+    # "localtime" and "posixrules" are files of the system zone folder, not zone
+    # names; "Factory" is a placeholder without rules that the JVM does not load.
+    return frozenset(zoneinfo.available_timezones()) - {"localtime", "posixrules", "Factory"}
+
+
+# IANA link names whose rules the JVM does not carry, with the zone they link to.
+JVM_MISSING_LINKS = {"ROC": "Asia/Taipei"}
 
 
 def valid_zone_or_utc(zone: Column) -> Column:
     """``zone`` if it is exactly an IANA zone name (case and spaces included), else ``'UTC'``.
 
     The check is a constant hash-set lookup of a few hundred names, so it runs
-    per row without a join.
+    per row without a join. Links the JVM lacks are replaced by their target.
     """
     names = sorted(iana_zone_names())
-    return F.when(zone.isin(names), zone).otherwise(F.lit("UTC"))
+    checked = F.when(zone.isin(names), zone).otherwise(F.lit("UTC"))
+    for link, target in JVM_MISSING_LINKS.items():
+        checked = F.when(checked == link, F.lit(target)).otherwise(checked)
+    return checked

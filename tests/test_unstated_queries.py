@@ -141,3 +141,12 @@ def test_normal_name_rules():
     assert normal_name("Ｆｕｌｌ") == "ｆｕｌｌ"
     assert normal_name("inner  space") == "inner  space"
     assert normal_name(None) is None
+
+
+def test_every_accepted_zone_converts(spark):
+    from meterflow.functions.time import local_day, valid_zone_or_utc
+
+    names = sorted(iana_zone_names())
+    df = spark.createDataFrame([(n,) for n in names], "tz string")
+    days = df.select(local_day(F.lit(1772323200000).cast("long"), valid_zone_or_utc(F.col("tz"))).alias("d")).collect()
+    assert len(days) == len(names) and all(r.d is not None for r in days)
