@@ -206,3 +206,18 @@ def daily_usage_local_day(requests: DataFrame, apps: DataFrame) -> DataFrame:
     day = local_day(F.col("server_time"), valid_zone_or_utc(F.col("timezone")))
     lines = dated_lines(with_zone, STRICT, day=day)
     return lines.groupBy("app_id", "date", "kind", "value").agg(*_sums())
+
+
+
+def monthly_usage_local_month(requests: DataFrame, apps: DataFrame) -> DataFrame:
+    """Strict usage per app and calendar month cut in the app's own time zone, with the app's name.
+
+    Days are cut as in :func:`daily_usage_local_day` (zone looked up per
+    request, invalid or missing zones fall back to UTC); the month is the
+    first day of the local day's month.
+    """
+    zones = apps.select(F.col("app_id").alias("zone_app_id"), F.col("timezone"), F.col("app_name"))
+    with_zone = requests.join(zones, requests["customer_id"] == zones["zone_app_id"], "left")
+    month = month_start(local_day(F.col("server_time"), valid_zone_or_utc(F.col("timezone"))))
+    lines = usage_lines(with_zone.withColumn("month", month), STRICT, carry=("month", "app_name"))
+    return lines.groupBy("app_id", "month", "app_name").agg(*_sums()).select("app_id", "month", "app_name", "cnt", "ops")

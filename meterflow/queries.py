@@ -385,3 +385,8 @@ def usage_lines_permissive_in_place(spark: SparkSession, data_dir: str) -> DataF
 def request_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app and day, requests re-sent later with the same id and content, and the strict usage they add."""
     return duplicates.request_retry_report(_requests(spark, data_dir))
+
+
+def monthly_invoice_local_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict operations and occurrences per app and calendar month in the app's own time zone."""
+    return reports.monthly_usage_local_month(_billed(spark, data_dir), _apps(spark, data_dir))

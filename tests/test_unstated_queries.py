@@ -150,3 +150,18 @@ def test_every_accepted_zone_converts(spark):
     df = spark.createDataFrame([(n,) for n in names], "tz string")
     days = df.select(local_day(F.lit(1772323200000).cast("long"), valid_zone_or_utc(F.col("tz"))).alias("d")).collect()
     assert len(days) == len(names) and all(r.d is not None for r in days)
+
+
+def test_local_month_invoice_matches_python_zones(spark, sf_medium, lines):
+    valid = iana_zone_names()
+    apps = spark.read.parquet(os.path.join(sf_medium, "apps.parquet")).select("app_id", "timezone", "app_name").collect()
+    zones = {a.app_id: (a.timezone if a.timezone in valid else "UTC") for a in apps}
+    names = {a.app_id: a.app_name for a in apps}
+    groups = defaultdict(list)
+    for ln in lines:
+        zone = zoneinfo.ZoneInfo(zones.get(ln.app_id, "UTC"))
+        day = dt.datetime.fromtimestamp(ln.server_time / 1000, tz=dt.timezone.utc).astimezone(zone).date()
+        groups[(ln.app_id, day.replace(day=1), names.get(ln.app_id))].append((ln.cnt, ln.ops))
+    expected = [(*k, _sum([c for c, _ in v]), _sum([o for _, o in v])) for k, v in groups.items()]
+    got = [tuple(r) for r in queries.monthly_invoice_local_month(spark, sf_medium).collect()]
+    assert_same_rows(got, expected)
