@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import utc_day
-from meterflow.operators.flatten import line_array, line_measures
+from meterflow.operators.flatten import dated_lines, line_array, line_measures
 from meterflow.operators.rules import STRICT
 from meterflow.schema import REQUEST_COLUMNS
 
@@ -113,3 +113,27 @@ def request_retry_report(requests: DataFrame) -> DataFrame:
         F.sum("cnt").alias("cnt"),
         F.sum("ops").alias("ops"),
     )
+
+
+
+def late_usage_delta(main: DataFrame, late: DataFrame) -> DataFrame:
+    """How merging a late delivery changes strict daily usage, per group it touches.
+
+    Lines of both deliveries are tagged and summed in one aggregate per
+    (app, day, kind, name): the totals before (main log only), after (both)
+    and the difference (late rows only). Groups without late lines are left out.
+    """
+    both = dated_lines(main, STRICT).withColumn("is_late", F.lit(False)).unionByName(
+        dated_lines(late, STRICT).withColumn("is_late", F.lit(True))
+    )
+    is_late = F.col("is_late")
+    per_group = both.groupBy("app_id", "date", "kind", "value").agg(
+        F.max(is_late).alias("touched"),
+        F.sum(F.when(~is_late, F.col("cnt"))).alias("cnt_before"),
+        F.sum(F.when(~is_late, F.col("ops"))).alias("ops_before"),
+        F.sum("cnt").alias("cnt_after"),
+        F.sum("ops").alias("ops_after"),
+        F.sum(F.when(is_late, F.col("cnt"))).alias("cnt_delta"),
+        F.sum(F.when(is_late, F.col("ops"))).alias("ops_delta"),
+    )
+    return per_group.where(F.col("touched")).drop("touched")

@@ -390,3 +390,8 @@ def request_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_invoice_local_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict operations and occurrences per app and calendar month in the app's own time zone."""
     return reports.monthly_usage_local_month(_billed(spark, data_dir), _apps(spark, data_dir))
+
+
+def daily_usage_late_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per strict usage group touched by the late delivery: totals before, after and the change."""
+    return duplicates.late_usage_delta(_billed(spark, data_dir), read_requests(spark, [_late(data_dir)], skip=UNBILLED_FIELDS))
