@@ -15,7 +15,6 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
 
-
 def floor_ms(ms: Column, step_ms: int) -> Column:
     """Round an epoch-ms column down to a multiple of ``step_ms`` (floor, also below zero)."""
     return ms - F.pmod(ms, F.lit(step_ms).cast("long"))

@@ -115,7 +115,6 @@ def request_retry_report(requests: DataFrame) -> DataFrame:
     )
 
 
-
 def late_usage_delta(main: DataFrame, late: DataFrame) -> DataFrame:
     """How merging a late delivery changes strict daily usage, per group it touches.
 

@@ -208,7 +208,6 @@ def daily_usage_local_day(requests: DataFrame, apps: DataFrame) -> DataFrame:
     return lines.groupBy("app_id", "date", "kind", "value").agg(*_sums())
 
 
-
 def monthly_usage_local_month(requests: DataFrame, apps: DataFrame) -> DataFrame:
     """Strict usage per app and calendar month cut in the app's own time zone, with the app's name.
 

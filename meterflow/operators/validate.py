@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from meterflow.schema import REQUIRED_FIELDS
 
 
-
 def _count_in_contrib(pred) -> Column:
     """Number of contributions of the row for which ``pred(c)`` holds (0 for NULL arrays)."""
     return F.coalesce(F.array_size(F.filter("contrib", pred)), F.lit(0).cast("long")).cast("long")
