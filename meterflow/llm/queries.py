@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, language, packing, pii, quality, simhash, toxicity
+from meterflow.llm import ann, bpe, language, lm, packing, pii, quality, simhash, toxicity
 from meterflow.llm.folds import fold
 from meterflow.sources.requests import read_table
 
@@ -87,3 +87,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     grammar = toxicity.learn(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     found = docs.select("doc_id", "held_out", toxicity.scores(F.col("text"), grammar).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    return lm.score(docs, learn_from=docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all other vectors to every twentieth one."""
+    return ann.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

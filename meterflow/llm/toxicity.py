@@ -124,7 +124,7 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", docs: i
 
     At most about ``docs`` documents are read, chosen by a hash of the text, and
     at most ``stems`` stems are kept. A stem counts as insulting if it is many
-    times as frequent in toxic documents as in others, and in half a percent of them.
+    times as frequent in toxic documents as in others, and in one percent of them.
     """
     rows = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")
@@ -146,7 +146,7 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", docs: i
         .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
     )
     odds = (F.col("bad") + 0.5) / kinds[True] / ((F.col("good") + 0.5) / kinds[False])
-    top = counts.where(F.col("bad") >= max(5, kinds[True] // 200)).withColumn("odds", odds).where("odds > 20").orderBy(F.desc("bad"), "stem").limit(stems)
+    top = counts.where(F.col("bad") >= max(5, kinds[True] // 100)).withColumn("odds", odds).where("odds > 20").orderBy(F.desc("bad"), "stem").limit(stems)
     found = frozenset(r.stem for r in top.collect())
     return _weighted(sample, Grammar(stems=found))
 
