@@ -77,13 +77,14 @@ class SuffixAutomaton:
 def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400, words: int = 2500) -> dict[str, list[str]]:
     """The most frequent words of each language in a bounded sample of labelled documents.
 
-    ``docs`` documents a language are read (chosen by a hash of the text), and
-    ``words`` words a language are kept; nothing else reaches the driver.
+    About ``docs`` different documents a language are used (chosen by a hash of
+    the text), and ``words`` words a language are kept; nothing else reaches the driver.
     """
     some = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h")
     )
-    sample = some.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("n") <= docs)
+    share = some.groupBy("lang").agg((docs / F.count("*") * 1_000_000).alias("share"))
+    sample = some.join(F.broadcast(share), "lang").where(F.pmod("h", F.lit(1_000_000)) < F.col("share")).dropDuplicates(["lang", "h"])
     split = F.array_distinct(F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\s]+", "")), r"\s+"))
     counted = sample.select("lang", F.explode(split).alias("word")).where("word <> ''").groupBy("lang", "word").count()
     top = counted.withColumn(
