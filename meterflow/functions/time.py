@@ -59,7 +59,10 @@ def iana_zone_names() -> frozenset[str]:
     """Names of the IANA time-zone database, as shipped with Python's tzdata."""
     # "localtime" and "posixrules" are files of the system zone folder, not zone
     # names; "Factory" is a placeholder without rules that the JVM does not load.
-    return frozenset(zoneinfo.available_timezones()) - {"localtime", "posixrules", "Factory"}
+    names = frozenset(zoneinfo.available_timezones()) - {"localtime", "posixrules", "Factory"}
+    if not names:
+        raise RuntimeError("no time-zone database found; install the tzdata package")
+    return names
 
 
 # IANA link names whose rules the JVM does not carry, with the zone they link to.

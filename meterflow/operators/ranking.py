@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.session import materialize
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """``df`` with ``name``: the 1-based position of each row in ``order`` (ties must be broken by ``order``)."""
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # Written once: both branches below must see the same ranges, also if one is computed again.
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

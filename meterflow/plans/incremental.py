@@ -1,72 +1,68 @@
 """Build daily usage one UTC day at a time into a date-partitioned table.
 
-The build survives a stop at any point:
-
-1. The input is read once and its billed lines are written to
-   ``<output>/_lines``, partitioned by day. That step is committed as a whole
-   by a row in a small Parquet log, ``<output>/_commits``.
-2. Days are then built in order. A day's lines are read from its partition
-   only (partition pruning), aggregated, and written over the day's output
-   partition as a whole with dynamic partition overwrite. Spark moves a
-   partition into the table only when the writing job commits, so a day's
-   partition in the table is its commit record.
-
-A restart skips the committed steps and resumes at the first day without a
-partition; a day that was being written when the job stopped is simply
-written again. Folders starting with ``_`` are ignored by Parquet readers of
-the table. On object stores, use an output committer with atomic job commit.
+The build survives a stop at any point and takes in new input:
+
+1. Input files that no earlier run has read are aggregated into sums per day
+   under ``<output>/_sums``. A small table, ``<output>/_files``, then records
+   them under the number of this intake, which commits the step as a whole.
+2. Days are built in order, each from its own partition of the sums. Every row
+   of the table says in ``intake`` up to which intake its day was built.
+
+A restart skips recorded files and resumes at the first day that is missing or
+older than its sums, so late rows reach days that were built before. Folders
+starting with ``_`` are ignored by Parquet readers of the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.operators.flatten import dated_lines
 from meterflow.operators.rules import STRICT, RuleSet
+from meterflow.plans.daily_usage import daily_usage_of
 from meterflow.schema import DAILY_USAGE_SCHEMA, UNBILLED_FIELDS
 from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("app_id", T.LongType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("ops", T.DoubleType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
-COMMIT_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField("date", T.DateType())])
 TABLE_SCHEMA = T.StructType(
-    [f for f in DAILY_USAGE_SCHEMA.fields if f.name != "date"] + [T.StructField("date", T.DateType())]
+    [f for f in DAILY_USAGE_SCHEMA.fields if f.name != "date"]
+    + [T.StructField("intake", T.IntegerType()), T.StructField("date", T.DateType())]
 )
+FILES_SCHEMA = "file string, intake int"
 
 
-def _commits(spark: SparkSession, output_path: str) -> DataFrame:
+def _table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, empty before its first write."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{output_path}/_commits")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
-def _commit(spark: SparkSession, output_path: str, step: str, day: dt.date | None) -> None:
-    spark.createDataFrame([(step, day)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{output_path}/_commits"
-    )
+def _take_in(spark: SparkSession, paths: list[str], output_path: str, rules: RuleSet) -> int:
+    """Add the sums of input files not read before; return the number of the last intake."""
+    known = _table(spark, f"{output_path}/_files", FILES_SCHEMA)
+    there = spark.createDataFrame([(unquote(f),) for f in read_requests(spark, paths).inputFiles()], "file string")
+    new = [r.file for r in there.join(known, "file", "left_anti").distinct().collect()]
+    intake = known.agg(F.coalesce(F.max("intake"), F.lit(0))).first()[0]
+    if not new:
+        return intake
+    intake += 1
+    sums = daily_usage_of(read_requests(spark, new, skip=UNBILLED_FIELDS), rules).withColumn("intake", F.lit(intake))
+    write_partitioned(sums.select(*TABLE_SCHEMA.fieldNames()), f"{output_path}/_sums/part={intake}", "date")
+    rows = spark.createDataFrame([(f, intake) for f in new], FILES_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{output_path}/_files")
+    return intake
 
 
-def _built_days(spark: SparkSession, output_path: str):
-    """Days whose partition is in the table (only partition values are read)."""
-    try:
-        return spark.read.schema(TABLE_SCHEMA).parquet(output_path).select("date").distinct().collect()
-    except AnalysisException:
-        return []
+def _last_intakes(table: DataFrame) -> dict[dt.date, int]:
+    return {r.date: r.intake for r in table.groupBy("date").agg(F.max("intake").alias("intake")).collect()}
 
 
 def build_by_day(
@@ -84,31 +80,24 @@ def build_by_day(
     """
     paths = require_paths(input_paths)
     refuse_overlap(output_path, paths)
-    lines_path = f"{output_path}/_lines"
-    done = {(r.step, r.date) for r in _commits(spark, output_path).collect()}
-
-    if ("lines", None) not in done:
-        lines = dated_lines(read_requests(spark, paths, skip=UNBILLED_FIELDS), rules).select(*LINES_SCHEMA.fieldNames())
-        write_partitioned(lines, lines_path, "date")
-        _commit(spark, output_path, "lines", None)
-
-    lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
-    days = sorted(r.date for r in lines.select("date").distinct().collect())
-    present = {r.date for r in _built_days(spark, output_path)}
+    last = _take_in(spark, paths, output_path, rules)
+    parts = [f"{output_path}/_sums/part={i}" for i in range(1, last + 1)]
+    sums = reduce(DataFrame.union, [spark.read.schema(TABLE_SCHEMA).parquet(p) for p in parts])
+    newest, done = _last_intakes(sums), _last_intakes(_table(spark, output_path, TABLE_SCHEMA))
     redo = set(rebuild)
     built: list[dt.date] = []
-    for day in days:
-        if day in present and day not in redo:
+    for day in sorted(newest, key=lambda d: (d is not None, d)):
+        if done.get(day, 0) >= newest[day] and day not in redo:
             continue
         if stop_after_days is not None and len(built) >= stop_after_days:
             break
         usage = (
-            lines.where(F.col("date") == F.lit(day))
+            sums.where(F.col("date").eqNullSafe(F.lit(day)))
             .groupBy("app_id", "kind", "value", "date")
-            .agg(F.sum("cnt").alias("cnt"), F.sum("ops").alias("ops"))
-            .select(*TABLE_SCHEMA.fieldNames())
+            .agg(F.sum("cnt").alias("cnt"), F.sum("ops").alias("ops"), F.lit(last).alias("intake"))
         )
-        write_partitioned(usage, output_path, "date", replace_all=False, rebalance=False)
+        # A day lost to a stop in the middle of this write is missing afterwards, and is built again.
+        write_partitioned(usage.select(*TABLE_SCHEMA.fieldNames()), output_path, "date", replace_all=False, rebalance=False)
         built.append(day)
     return built
 

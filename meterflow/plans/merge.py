@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators.rules import STRICT, RuleSet
 from meterflow.plans.daily_usage import daily_usage_of
+from meterflow.plans.partitions import finish_update, replace_partitions, touched_rows
 from meterflow.schema import DAILY_USAGE_KEYS, DAILY_USAGE_SCHEMA, UNBILLED_FIELDS
 from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
@@ -53,20 +54,18 @@ def merge_batch(
 ) -> None:
     """Upsert the daily usage of a batch into the table, keyed by app, date, kind and name.
 
-    The batch's daily usage is written once to ``<table>/_merge_staging/batch``
-    (the input is scanned once, and every later step reads the small
-    aggregated table). The merged partitions are staged under
-    ``<table>/_merge_staging/merged``, which also cuts the plan's dependency
-    on the partitions being replaced, and then swapped in.
+    The batch's daily usage is written once to ``<table>/_merge_batch`` (the
+    input is scanned once, and every later step reads the small aggregated
+    table). A merge that was stopped while it replaced partitions is finished first.
     """
     paths = require_paths(input_paths)
     refuse_overlap(table_path, paths)
-    staging = f"{table_path}/_merge_staging"
+    finish_update(spark, table_path, TABLE_SCHEMA, "date")
+    batch_path = f"{table_path}/_merge_batch"
     batch_usage = daily_usage_of(read_requests(spark, paths, skip=UNBILLED_FIELDS), rules)
-    write_partitioned(batch_usage.select(*USAGE_COLUMNS), f"{staging}/batch", "date")
-    batch = spark.read.schema(USAGE_TABLE_SCHEMA).parquet(f"{staging}/batch")
-    touched = batch.select("date").distinct()
-    existing = spark.read.schema(TABLE_SCHEMA).parquet(table_path).join(touched, "date", "left_semi")
+    write_partitioned(batch_usage.select(*USAGE_COLUMNS), batch_path, "date")
+    batch = spark.read.schema(USAGE_TABLE_SCHEMA).parquet(batch_path)
+    existing = touched_rows(spark.read.schema(TABLE_SCHEMA).parquet(table_path), batch, "date")
     applied = existing.where(F.array_contains("merged_batches", batch_id)).select("date").distinct()
     existing = existing.join(applied, "date", "left_anti")
     batch = batch.join(applied, "date", "left_anti")
@@ -83,9 +82,7 @@ def merge_batch(
             F.array_union(F.coalesce(F.col("before"), F.array().cast("array<string>")), F.array(F.lit(batch_id))),
         )
     )
-    write_partitioned(merged.select(*TABLE_SCHEMA.fieldNames()), f"{staging}/merged", "date")
-    merged_table = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged")
-    write_partitioned(merged_table, table_path, "date", replace_all=False, rebalance=False)
+    replace_partitions(merged, table_path, TABLE_SCHEMA, "date")
 
 
 def read_usage_table(spark: SparkSession, table_path: str) -> DataFrame:

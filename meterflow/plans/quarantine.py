@@ -33,7 +33,8 @@ def run_validation(spark: SparkSession, input_paths: Iterable[str] | str, output
     refuse_overlap(output_path, paths)
     checked = with_failure_reason(read_requests(spark, paths))
     status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    write_partitioned(checked.withColumn("status", status), output_path, "status")
+    # Two statuses, so each task writes two files at most and no row needs to be shuffled.
+    write_partitioned(checked.withColumn("status", status), output_path, "status", rebalance=False)
     return output_path
 
 

@@ -13,7 +13,9 @@ import posixpath
 from collections.abc import Iterable
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from meterflow.schema import REQUEST_SCHEMA, without_fields
 
@@ -55,6 +57,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def _split(path: str) -> tuple[str, str, str]:
     parts = urlsplit(path)
     scheme = parts.scheme if len(parts.scheme) > 1 else ""  # a drive letter is not a scheme
+    scheme = "s3a" if scheme in ("s3", "s3n") else scheme
     if scheme in ("", "file"):
         return "file", "", posixpath.normpath(parts.path if scheme else path)
     return scheme, parts.netloc, posixpath.normpath(parts.path or "/")
@@ -74,23 +77,39 @@ def refuse_overlap(output_path: str, input_paths: Iterable[str]) -> None:
     """Raise if the output folder is, contains or lies inside an input path.
 
     Overwriting a folder that the same job reads would delete its input.
+    Relative paths, default file systems and patterns are resolved first.
     """
+    outputs = _resolved(output_path)
     for p in input_paths:
-        if paths_overlap(output_path, p):
+        if any(paths_overlap(a, b) for a in outputs for b in _resolved(p)):
             raise ValueError(f"output path {output_path!r} overlaps input path {p!r}")
 
 
+def _resolved(path: str) -> list[str]:
+    """Full paths that Spark would read for a path: what a pattern matches, else the path itself."""
+    session = SparkSession.active()
+    hadoop_path = session._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        system = hadoop_path.getFileSystem(session._jsc.hadoopConfiguration())
+        matches = system.globStatus(hadoop_path) or []
+        return [m.getPath().toString() for m in matches] or [system.makeQualified(hadoop_path).toString()]
+    except Py4JJavaError:  # a store that this session can't open is compared by name
+        return [path]
+
+
 def write_parquet(df: DataFrame, path: str, *, files: int | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet, replacing what was at ``path``.
 
     ``files`` caps the number of output files by hash-partitioning the rows
-    into that many tasks after the upstream work has run at full parallelism;
-    hash partitioning is deterministic, so a retried task rewrites the same rows.
+    into that many tasks after the upstream work has run at full parallelism.
+    Floating-point columns are left out of the hash: their sums can differ in
+    the last digits when a task is run again, which would move a row to another file.
     ``files=0`` or ``None`` leaves the file count to adaptive execution, which
     sizes the final partitions by bytes.
     """
     if files:
-        df = df.repartition(files, *df.columns)
+        exact = [f.name for f in df.schema if not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+        df = df.repartition(files, *exact)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators.validate import with_failure_reason
 from meterflow.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-from meterflow.streaming.tables import read_or_empty
 from meterflow.streaming.usage import _run, request_stream
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -50,7 +49,7 @@ def start_request_dedup_stream(
 
 def read_deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
     """Rows written by the deduplication stream."""
-    return read_or_empty(spark, output_path, REQUEST_SCHEMA).select(*REQUEST_COLUMNS)
+    return spark.read.schema(REQUEST_SCHEMA).parquet(output_path).select(*REQUEST_COLUMNS)
 
 
 def start_quarantine_stream(
@@ -65,21 +64,18 @@ def start_quarantine_stream(
 ) -> StreamingQuery:
     """Validate arriving rows; write valid rows to a clean sink and failing rows, with a reason, to a quarantine.
 
-    Each micro-batch is validated once (and kept for its two writes), and each
+    Each
     sink writes the batch into its own ``batch_id=<n>`` partition, replacing
     it: a micro-batch replayed after a failure rewrites the same partitions.
     """
     requests = request_stream(spark, source_dir, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = with_failure_reason(batch).persist()
-        try:
-            clean = checked.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
-            bad = checked.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason")
-            clean.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        finally:
-            checked.unpersist()
+        checked = with_failure_reason(batch)
+        clean = checked.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
+        bad = checked.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason")
+        clean.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
 
     writer = (
         requests.writeStream.option("checkpointLocation", checkpoint_path)
@@ -91,9 +87,9 @@ def start_quarantine_stream(
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Failing rows routed by the quarantine stream, with their reason."""
-    return read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).select(*REQUEST_COLUMNS, "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(*REQUEST_COLUMNS, "reason")
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Valid rows routed by the quarantine stream."""
-    return read_or_empty(spark, clean_path, CLEAN_SCHEMA).select(*REQUEST_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*REQUEST_COLUMNS)

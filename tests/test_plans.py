@@ -6,12 +6,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from meterflow.operators.reports import strict_daily_usage
-from meterflow.plans import incremental, merge, quarantine
-from meterflow.sources.requests import read_requests
+from meterflow.plans import incremental, merge, partitions, quarantine
+from meterflow.sources.requests import read_requests, refuse_overlap
+from meterflow.streaming import tables, usage
 
 
 def _rows(df):
@@ -79,3 +81,80 @@ def test_validation_split_adds_up(spark, out, odd_dir):
     assert bad.count() > 0
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert clean.columns == ["request_id", "server_time", "customer_id", "contrib", "operations"]
+
+
+class Stopped(Exception):
+    """Stands for a machine that is lost in the middle of an update."""
+
+
+def _stop_while_replacing(spark, monkeypatch, table_path, day):
+    """Make the next partition replacement delete one day's partition and stop before it moves the new one in."""
+    real = partitions.write_partitioned
+
+    def stops(df, path, partition, **options):
+        if path != table_path:
+            return real(df, path, partition, **options)
+        folder = os.path.join(table_path, f"date={day}")
+        os.rename(folder, os.path.join(tempfile.mkdtemp(prefix="meterflow-lost-"), "partition"))
+        raise Stopped
+
+    monkeypatch.setattr(partitions, "write_partitioned", stops)
+
+
+def test_merge_stopped_while_replacing_a_day_loses_nothing(spark, out, main_path, late_path, monkeypatch):
+    merge.write_usage_table(spark, [main_path], out, batch_id="main")
+    with monkeypatch.context() as m:
+        _stop_while_replacing(spark, m, out, "2026-03-30")
+        with pytest.raises(Stopped):
+            merge.merge_batch(spark, [late_path], out, batch_id="late")
+    merge.merge_batch(spark, [late_path], out, batch_id="late")
+    expected = _rows(strict_daily_usage(read_requests(spark, [main_path, late_path])))
+    assert_same_rows(_rows(merge.read_usage_table(spark, out)), expected)
+
+
+def test_streamed_sums_stopped_while_replacing_a_day_lose_nothing(spark, out, main_path, late_path, monkeypatch):
+    add = lambda path, batch_id: tables.add_batch(
+        strict_daily_usage(read_requests(spark, [path])), batch_id, out, usage.USAGE_TABLE_SCHEMA,
+        usage.DAILY_USAGE_KEYS, ("cnt", "ops"), "date",
+    )
+    add(main_path, 0)
+    with monkeypatch.context() as m:
+        _stop_while_replacing(spark, m, out, "2026-03-30")
+        with pytest.raises(Stopped):
+            add(late_path, 1)
+    add(late_path, 1)
+    expected = _rows(strict_daily_usage(read_requests(spark, [main_path, late_path])))
+    assert_same_rows(_rows(usage.read_usage_table(spark, out)), expected)
+
+
+def test_day_build_takes_in_new_files(spark, out, main_path, late_path):
+    incremental.build_by_day(spark, [main_path], out)
+    assert incremental.build_by_day(spark, [main_path, late_path], out)
+    expected = _rows(strict_daily_usage(read_requests(spark, [main_path, late_path])))
+    assert_same_rows(_rows(incremental.read_day_table(spark, out)), expected)
+    assert incremental.build_by_day(spark, [main_path, late_path], out) == []
+
+
+def test_only_touched_days_are_read(spark, out, main_path):
+    merge.write_usage_table(spark, [main_path], out, batch_id="main")
+    batch = spark.sql("SELECT DATE'2026-03-30' AS date")
+    found = partitions.touched_rows(spark.read.schema(merge.TABLE_SCHEMA).parquet(out), batch, "date")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "2026-03-30" in plan or "20542" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert {r.date.isoformat() for r in found.select("date").distinct().collect()} == {"2026-03-30"}
+
+
+def test_output_over_input_is_refused_however_it_is_spelled(spark, main_path, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="meterflow-in-")
+    for inputs, output in (([f"{folder}/*"], f"{folder}/a"), ([f"file://{folder}"], folder), (["s3://b/x"], "s3a://b/x/y")):
+        os.makedirs(f"{folder}/a", exist_ok=True)
+        with pytest.raises(ValueError, match="overlaps"):
+            refuse_overlap(output, inputs)
+    relative = os.path.relpath(folder, spark._jvm.java.lang.System.getProperty("user.dir"))
+    with pytest.raises(ValueError, match="overlaps"):
+        refuse_overlap(folder, [relative])
+
+
+def test_a_missing_streamed_table_is_an_error(spark, out):
+    with pytest.raises(AnalysisException):
+        usage.read_usage_table(spark, out).count()
