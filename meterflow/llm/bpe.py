@@ -99,7 +99,7 @@ class Codec:
         self.tokens = {i: t.encode() if t in special else bytes(byte[c] for c in t) for t, i in spelled.items()}
         self.ranked = None
         if ranked:
-            ranks = {t: i for i, t in self.tokens.items() if spelled.get("".join(map(byte_characters().__getitem__, t))) == i}
+            ranks = {bytes(byte[c] for c in t): i for t, i in spelled.items() if t not in special}
             self.ranked = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(self.tokens) + 1, np.int64)
         self.lengths[list(self.tokens)] = [len(t) for t in self.tokens.values()]

@@ -82,7 +82,7 @@ class Classes:
         return classes, places
 
 
-def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 256, endings: int = 120) -> Classes:
+def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 160, endings: int = 80) -> Classes:
     """Classes from the counts of all training words; what reaches the driver is bounded by the three numbers."""
     top = vocabulary.orderBy(F.desc("count"), "word").limit(frequent).collect()
     ending = F.expr("substring(word, greatest(1, octet_length(word) - 1), 2)")
