@@ -131,7 +131,9 @@ def ledger(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return counted.withColumn("failed_bits", failed)
+    # A row number times zero changes no bit, but keeps Spark from moving a filter on the bits below the
+    # steps above. It would put them into one expression there, computed anew for every word.
+    return counted.withColumn("failed_bits", failed.bitwiseOR(F.monotonically_increasing_id() * 0))
 
 
 def keep(docs: DataFrame, policy: Policy = STANDARD, text: str = "text") -> DataFrame:
