@@ -159,13 +159,13 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingl
     groups = materialize(near_duplicates(docs, id_col, text, shingle, radius))
     own_id = F.col(id_col)
     stays = groups.where(own_id.eqNullSafe(F.col("component_id")))
-    shared = materialize(groups.groupBy(own_id.alias("kept_id")).agg(F.count("*").alias("n")).where("n > 1"))
-    single = stays.select(own_id.alias("kept_id")).join(shared, F.col("kept_id").eqNullSafe(shared["kept_id"]), "left_anti")
+    shared = materialize(groups.groupBy(own_id.alias("shared_id")).agg(F.count("*").alias("n")).where("n > 1"))
+    single = stays.select(own_id.alias("kept_id")).join(shared, F.col("kept_id").eqNullSafe(F.col("shared_id")), "left_anti")
     kept = docs.join(single, own_id.eqNullSafe(single["kept_id"]), "left_semi")
     if shared.isEmpty():
         return kept
     rows = (
-        docs.join(shared, own_id.eqNullSafe(shared["kept_id"]), "left_semi")
+        docs.join(shared, own_id.eqNullSafe(shared["shared_id"]), "left_semi")
         .select(F.struct("*").alias("row"), own_id.alias("kept_id"), fingerprint_column(F.col(text), shingle).alias("fingerprint"))
     )
     alike = stays.select(own_id.alias("id"), F.col("fingerprint").alias("print"))
