@@ -164,7 +164,9 @@ def _weighted(sample: DataFrame, grammar: Grammar) -> Grammar:
     rows = seen.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).collect()
     odds = {r.pattern: math.log((r.bad + 0.5) / (r.good + 0.5)) for r in rows}
     bias = odds.pop("none", Grammar().bias)
-    return Grammar(grammar.stems, {**Grammar().weights, **{p: o - bias for p, o in odds.items()}}, bias)
+    stated = Grammar()  # patterns that the sample lacks keep their stated odds
+    unseen = {p: w + stated.bias - bias for p, w in stated.weights.items()}
+    return Grammar(grammar.stems, {**unseen, **{p: o - bias for p, o in odds.items()}}, bias)
 
 
 def scores(text: Column, grammar: Grammar) -> Column:
