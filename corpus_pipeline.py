@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.llm import bpe, language, packing, pii, quality, simhash
+from meterflow.llm.batches import use_small_batches
 from meterflow.llm.queries import pseudonym_key
 from meterflow.session import work_path
 from meterflow.sources.requests import read_table
@@ -24,21 +25,25 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; name the language where it was missing."""
+    use_small_batches(spark)
     return language.keep_identified(docs, learn_from=docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    use_small_batches(spark)
     return simhash.keep_one(docs, shingle=4, radius=4)
 
 
 def private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data."""
+    use_small_batches(spark)
     return pii.without_private_data(docs, pseudonym_key(spark))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens."""
+    use_small_batches(spark)
     definition = bpe.tokenizer_from_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return packing.pack(docs, definition, size=2048)
 

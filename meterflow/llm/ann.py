@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from meterflow.session import materialize
 
 ROWS_A_BLOCK = 4000
+QUERIES_A_TURN = 20_000
 
 
 def usable(vector: Column) -> Column:
@@ -132,9 +133,16 @@ def search(
             found = [visited_cells(q, books, sizes, enough) for q in x]
             yield pa.array([[{"cell": c, "block": b} for c in cells for b in range(blocks[c])] for cells in found], kind)
 
-    asked = indexed.where("asks").select("id", "v", F.explode(visits("v")).alias("at")).select("id", "v", "at.*")
+    # Very many queries are asked in several parts, each against its own copy of the blocks.
+    asking = indexed.where("asks")
+    turns = 1 + asking.count() // QUERIES_A_TURN
+    turn = F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int").alias("turn")
+    asked = asking.select("id", "v", turn, F.explode(visits("v")).alias("at")).select("id", "v", "turn", "at.*")
     parts = F.create_map(*[F.lit(x) for c, n in blocks.items() for x in (c, n)])
-    held = indexed.select("id", "v", "cell", F.pmod(F.xxhash64("id"), parts[F.col("cell")]).cast("int").alias("block"))
+    held = indexed.select(
+        "id", "v", "cell", F.pmod(F.xxhash64("id"), parts[F.col("cell")]).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"),
+    )
 
     def compare(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or there.empty:
@@ -147,7 +155,8 @@ def search(
         ]
         return pd.concat(found)
 
-    near = asked.groupBy("cell", "block").cogroup(held.groupBy("cell", "block")).applyInPandas(compare, "query_id bigint, id bigint, score double")
+    group = ["cell", "block", "turn"]
+    near = asked.groupBy(*group).cogroup(held.groupBy(*group)).applyInPandas(compare, "query_id bigint, id bigint, score double")
     order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = near.withColumn("rank", order).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

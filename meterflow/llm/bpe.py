@@ -27,6 +27,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from meterflow.llm.batches import in_parts
+
 ID_BYTES = 4
 # The split pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,13 +84,9 @@ def tokenizer_from_file(spark: SparkSession, path: str) -> str:
 
 
 class Codec:
-    """Encodes and decodes texts; remembers the ids of short pieces.
-
-    ``ranked`` is for vocabularies whose ids are also their merge order and that
-    split texts by :data:`SPLIT`: the same ids then come faster, from ``tiktoken``.
-    """
+    """Encodes and decodes texts; remembers the ids of short pieces."""
 
-    def __init__(self, definition: str, ranked: bool = False) -> None:
+    def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
@@ -97,17 +95,11 @@ class Codec:
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         spelled = self.tokenizer.get_vocab()
         self.tokens = {i: t.encode() if t in special else bytes(byte[c] for c in t) for t, i in spelled.items()}
-        self.ranked = None
-        if ranked:
-            ranks = {bytes(byte[c] for c in t): i for t, i in spelled.items() if t not in special}
-            self.ranked = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(self.tokens) + 1, np.int64)
         self.lengths[list(self.tokens)] = [len(t) for t in self.tokens.values()]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text."""
-        if self.ranked:
-            return [np.array(self.ranked.encode_ordinary(t or ""), "<u4").tobytes() for t in texts]
         split = [self._split(t or "") for t in texts]
         found = [list(map(self.pieces.get, pieces)) for pieces in split]
         new: dict[str, bytes] = {}
@@ -160,22 +152,44 @@ class Codec:
         return [(int(starts[a]) - 1, int(starts[b - 1])) for a, b in zip(ends, ends[1:], strict=False)]
 
 
-@lru_cache(maxsize=2)
-def codec(definition: str, ranked: bool = False) -> Codec:
-    """One codec per worker process and vocabulary."""
-    return Codec(definition, ranked)
+class RankedEncoder:
+    """The same ids, faster, by ``tiktoken``.
+
+    For vocabularies whose ids are also their merge order and that split texts by :data:`SPLIT`.
+    """
+
+    def __init__(self, definition: str) -> None:
+        made = json.loads(definition)
+        byte = {c: b for b, c in enumerate(byte_characters())}
+        special = {t["content"] for t in made["added_tokens"]}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in made["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text."""
+        return [np.array(self.encoding.encode_ordinary(t or ""), "<u4").tobytes() for t in texts]
+
+
+@lru_cache(maxsize=1)
+def codec(definition: str) -> Codec:
+    """One codec per worker process, for the vocabulary in use."""
+    return Codec(definition)
+
+
+@lru_cache(maxsize=1)
+def ranked_encoder(definition: str) -> RankedEncoder:
+    """One ranked encoder per worker process."""
+    return RankedEncoder(definition)
 
 
 def encoded(text: Column, definition: str, ranked: bool = False) -> Column:
-    """Token ids of each text as BINARY."""
+    """Token ids of each text as BINARY; ``ranked`` vocabularies are encoded by :class:`RankedEncoder`."""
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = ranked_encoder(definition) if ranked else codec(definition)
         for texts in batches:
-            ids = []
-            for i in range(0, len(texts), 200):
-                ids += codec(definition, ranked).encode(texts[i : i + 200].to_pylist())
-            yield pa.array(ids, pa.binary())
+            yield pa.array([ids for some in in_parts(texts) for ids in encoder.encode(some)], pa.binary())
 
     return encode(text)
 

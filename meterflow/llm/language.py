@@ -6,7 +6,8 @@ the bits needed to point into its reference, wins. A suffix automaton of each
 reference gives the longest match in time proportional to the match.
 
 Phrases never run across white space, so each word is parsed once per worker
-and its phrase counts are then looked up.
+and its phrase counts are then looked up. Words of more than 64 characters are
+parsed in parts of that length.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0,
 and so is every text if there is nothing to learn from. A tie goes to the
@@ -23,16 +24,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import in_parts
+
 UNKNOWN = "und"
 LONG_WORD = 64
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+WORDS_AT_ONCE = 5_000
 
 
 class SuffixAutomaton:
     """All substrings of a text, one state per set of substrings that end at the same places."""
 
     def __init__(self, text: str) -> None:
-        self.size = len(text)
         self.steps: list[dict[str, int]] = [{}]
         longest, link, last = [0], [-1], 0
         for c in text:
@@ -59,20 +62,6 @@ class SuffixAutomaton:
                 self.steps[at][c] = twin
                 at = link[at]
 
-    def phrases(self, text: str) -> int:
-        """Phrases of the cross-parsing: longest matches one after the other; an unknown character is a phrase."""
-        count, state = 0, 0
-        for c in text:
-            step = self.steps[state].get(c)
-            if step is None:
-                count += 1
-                step = self.steps[0].get(c)
-                if step is None:
-                    count += state != 0
-                    step = 0
-            state = step
-        return count + (state != 0)
-
 
 def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400, words: int = 2500) -> dict[str, list[str]]:
     """The most frequent words of each language in a bounded sample of labelled documents.
@@ -106,13 +95,12 @@ class LanguageModel:
     def __init__(self, references: dict[str, Sequence[str]]) -> None:
         self.langs = sorted(references)
         texts = [" " + " ".join(references[x]) + " " for x in self.langs]
-        self.automata = [SuffixAutomaton(t) for t in texts]
         self.bits = np.array([math.log2(len(t) + 1) for t in texts])
         # Codes: 0 is no letter and is passed over, 1 a letter of no reference, 2 the space between words.
         letters = sorted(set("".join(texts)) - {" "})
         self.codes = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.int16, 0x110000)
         self.codes[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters), dtype=np.int16)
-        self.tables = [self._table(a, {" ": 2} | {c: i for i, c in enumerate(letters, 3)}) for a in self.automata]
+        self.tables = [self._table(SuffixAutomaton(t), {" ": 2} | {c: i for i, c in enumerate(letters, 3)}) for t in texts]
         self._forget()
 
     @staticmethod
@@ -132,20 +120,23 @@ class LanguageModel:
         """Phrases of each word in each language; none for a word without letters."""
         found = np.zeros((len(words), len(self.langs)), np.int32)
         short = sorted((i for i, w in enumerate(words) if len(w) <= LONG_WORD), key=lambda i: -len(words[i]))
-        if short:
-            chars = np.array([words[i] for i in short]).view(np.uint32).reshape(len(short), -1)
-            codes = self.codes[chars]
-            lengths = np.fromiter((len(words[i]) for i in short), np.int64, len(short))
+        for begin in range(0, len(short), WORDS_AT_ONCE):
+            some = short[begin : begin + WORDS_AT_ONCE]
+            codes = self.codes[np.array([words[i] for i in some]).view(np.uint32).reshape(len(some), -1)]
+            lengths = np.fromiter((len(words[i]) for i in some), np.int64, len(some))
             for lang, table in enumerate(self.tables):
-                found[short, lang] = self._phrases(table, codes, lengths) * codes.any(1)
+                found[some, lang] = self._phrases(table, codes, lengths) * codes.any(1)
         for i, word in enumerate(words):
-            if len(word) > LONG_WORD and (letters := "".join(filter(str.isalpha, word))):
-                found[i] = [a.phrases(f" {letters} ") for a in self.automata]
+            if len(word) > LONG_WORD:
+                found[i] = self.parse([word[a : a + LONG_WORD] for a in range(0, len(word), LONG_WORD)]).sum(0)
         return found
 
     @staticmethod
     def _phrases(table: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """As :meth:`SuffixAutomaton.phrases` between two spaces, for all rows at once; the longest words come first."""
+        """Phrases of each row between two spaces, the longest words first.
+
+        A phrase is the longest match from where the one before it ended; a letter of no reference is a phrase.
+        """
         state, count = np.full(len(codes), table[0, 2]), np.zeros(len(codes), np.int32)
         for at in range(codes.shape[1] + 1):
             n = len(codes) if at == codes.shape[1] else int((lengths > at).sum())
@@ -162,15 +153,14 @@ class LanguageModel:
         if not self.langs:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         phrases = np.zeros((len(texts), len(self.langs)), np.int64)
-        for begin in range(0, len(texts), 500):
-            split = [(t or "").lower().split() for t in texts[begin : begin + 500]]
-            if len(self.places) > CACHED_WORDS:
-                self._forget()
-            if new := list(set().union(*split).difference(self.places)):
-                self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-                self.counts = np.concatenate([self.counts, self.parse(new)])
-            for i, words in enumerate(split, begin):
-                phrases[i] = self.counts[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))].sum(0)
+        split = [(t or "").lower().split() for t in texts]
+        if len(self.places) > CACHED_WORDS:
+            self._forget()
+        if new := list(set().union(*split).difference(self.places)):
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+            self.counts = np.concatenate([self.counts, self.parse(new)])
+        for i, words in enumerate(split):
+            phrases[i] = self.counts[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))].sum(0)
         bits = phrases * self.bits
         best = bits.argmin(1)
         more = np.minimum(bits - bits.min(1, keepdims=True), 1000)
@@ -185,7 +175,11 @@ def predictions(text: Column, references: dict[str, list[str]]) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = LanguageModel(references)
         for texts in batches:
-            langs, scores = model.predict(texts.to_pylist())
+            langs, scores = [], []
+            for some in in_parts(texts):
+                found = model.predict(some)
+                langs += found[0]
+                scores += found[1]
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict(text)

@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import ann, bpe, language, lm, packing, pii, quality, simhash, toxicity
+from meterflow.llm.batches import use_small_batches
 from meterflow.llm.folds import fold
 from meterflow.sources.requests import read_table
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
-    judged = quality.ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = quality.ledger(_documents(spark, data_dir).select("doc_id", "text"))
     return judged.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.rejected(quality.BASE).alias("base_failed"),
@@ -32,13 +38,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, radius=4)
+    found = simhash.near_duplicates(_documents(spark, data_dir), shingle=4, radius=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learnt from two thirds of the labelled ones."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", (fold(F.col("doc_id"), 3) == 1).alias("held_out"))
+    docs = _documents(spark, data_dir).select("doc_id", "text", "lang", (fold(F.col("doc_id"), 3) == 1).alias("held_out"))
     references = language.reference_words(docs.where(~F.col("held_out")), "text", "lang")
     found = docs.select("doc_id", "held_out", language.predictions(F.col("text"), references).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
@@ -48,7 +54,7 @@ def tokenized_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Token ids of every document and the text they decode to, as digests."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     definition = bpe.tokenizer_from_ranks(spark, path)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), definition).alias("ids"))
+    ids = _documents(spark, data_dir).select("doc_id", bpe.encoded(F.col("text"), definition).alias("ids"))
     both = ids.select("doc_id", "ids", bpe.decoded(F.col("ids"), definition).alias("decoded"))
     return both.select(
         "doc_id",
@@ -61,7 +67,7 @@ def tokenized_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document goes in training sequences of 2,048 tokens."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(read_table(spark, data_dir, "documents"), bpe.tokenizer_from_file(spark, path), size=2048)
+    return packing.pack(_documents(spark, data_dir), bpe.tokenizer_from_file(spark, path), size=2048)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh one is drawn, which links equal values within this run only.
     """
     new = pii.pseudonyms(F.col("text"), pseudonym_key(spark))
-    return read_table(spark, data_dir, "documents").select("doc_id", new.alias("new")).select("doc_id", "new.*")
+    return _documents(spark, data_dir).select("doc_id", new.alias("new")).select("doc_id", "new.*")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -82,7 +88,7 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from two thirds of the labelled ones."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 3) == 1).alias("held_out"))
+    docs = _documents(spark, data_dir).select("doc_id", "text", (fold(F.col("doc_id"), 3) == 1).alias("held_out"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     grammar = toxicity.learn(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     found = docs.select("doc_id", "held_out", toxicity.scores(F.col("text"), grammar).alias("score"))
@@ -91,7 +97,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learnt from six sevenths of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 7) == 2
     return lm.score(docs, learn_from=docs.where(~held_out)).withColumn("held_out", held_out)
 

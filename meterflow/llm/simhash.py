@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import in_parts
 from meterflow.llm.graph import connected_components
 from meterflow.session import materialize
 
@@ -44,7 +45,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
     starts = np.concatenate(([0], ends[:-1] + 1))
     last = max(1, len(words) - shingle + 1)
     spans = zip(starts[:last].tolist(), ends[min(shingle, len(words)) - 1 :].tolist(), strict=True)
-    hashes = np.array([xxhash.xxh64_intdigest(line[a:b], SEED) for a, b in spans], "<u8")
+    hashes = np.fromiter((xxhash.xxh64_intdigest(line[a:b], SEED) for a, b in spans), "<u8", last)
     ones = np.zeros(64, np.int64)
     for i in range(0, last, CHUNK):
         ones += np.unpackbits(hashes[i : i + CHUNK].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.int64)
@@ -57,7 +58,7 @@ def fingerprint_column(text: Column, shingle: int) -> Column:
     @F.arrow_udf("bigint")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
+            found = np.fromiter((fingerprint(t, shingle) for some in in_parts(texts) for t in some), np.uint64, len(texts))
             yield pa.array(found.view(np.int64))
 
     return fingerprints(text)
