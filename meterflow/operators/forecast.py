@@ -1,105 +1,102 @@
 """Forecast each app's daily billable operations from its strict daily history.
 
-The model per app is a least-squares fit of a linear trend plus one level per
-day of the week, over a dense calendar (days without usage count as zero).
-It is solved exactly with grouped aggregates: by the Frisch-Waugh-Lovell
-theorem the trend slope is the regression of ops on time after both are
-centred within each weekday, and each weekday's level follows from its means.
-The history of one app is one row per day, so even the busiest app is a
-handful of rows per day of history, and no per-app data is collected anywhere.
+Usage is heavy-tailed: on a rare day an app bills thousands of times its usual
+operations. The forecast is therefore made of medians, which such days do not
+move. An app's usual level is the median of its days, where days without usage
+count as zero. A pattern, which is a trend plus a level for each weekday, takes
+its place only where it explains the app's history much better.
+
+One app's history is one row per day. It is gathered into one array per app,
+and everything is fitted inside that row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.reports import daily_ops
 from meterflow.session import materialize
 
-# Days forecast past the last day of the input.
+# Days forecast past the last day of the history.
 FORECAST_DAYS = 7
+# A day belongs to the history if at least this share of the apps of the busiest day billed on it.
+SETTLED_SHARE = 0.05
+# The pattern is used if its absolute errors add up to less than this share of those of the usual level.
+PATTERN_ERROR = 0.5
+PATTERN_DAYS = 21
 
 
-def dense_history(daily: DataFrame) -> DataFrame:
-    """One row per app and day from the app's first day to the input's last day, zeros filled in.
+def settled_span(daily: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """First and last day with usual traffic; stray timestamps far outside do not stretch the calendar."""
+    apps = daily.groupBy("date").agg(F.count("*").alias("apps"))
+    busy = apps.where(F.col("apps") >= SETTLED_SHARE * apps.agg(F.max("apps")).scalar())
+    return tuple(busy.agg(F.min("date"), F.max("date")).first())
 
-    ``daily`` holds ``app_id, date, ops``. The input's last day is a scalar
-    subquery, evaluated once.
-    """
-    last_day = daily.agg(F.max("date")).scalar()
-    spans = daily.groupBy("app_id").agg(F.min("date").alias("first_day"))
-    calendar = spans.select(
-        "app_id", "first_day", F.explode(F.sequence(F.col("first_day"), last_day)).alias("date")
-    )
-    return calendar.join(daily, ["app_id", "date"], "left").select(
-        "app_id", "first_day", "date", F.coalesce(F.col("ops"), F.lit(0.0)).alias("ops")
-    )
 
+def histories(daily: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """``app_id`` and ``ops``: an array with one entry per day, from the app's first day in the span to its end."""
+    inside = daily.where(F.col("date").between(F.lit(first), F.lit(last)))
+    begins = inside.groupBy("app_id").agg(F.min("date").alias("first_day"))
+    calendar = begins.select("app_id", F.explode(F.sequence("first_day", F.lit(last).cast("date"))).alias("date"))
+    dense = calendar.join(inside, ["app_id", "date"], "left")
+    days = F.sort_array(F.collect_list(F.struct("date", F.coalesce("ops", F.lit(0.0)).alias("ops"))))
+    return dense.groupBy("app_id").agg(days["ops"].alias("ops"))
 
-def _days_since_start(day):
-    """Days since the app's first day, the centred time axis of the fit."""
-    return F.datediff(day, F.col("first_day")).cast("double")
 
+def median_of(values: Column) -> Column:
+    """The median of an array, the mean of the middle two where its size is even; NULL if it is empty."""
+    ordered, n = F.sort_array(values), F.size(values)
+    return (F.get(ordered, ((n - 1) / 2).cast("int")) + F.get(ordered, (n / 2).cast("int"))) / 2
 
-def fit_weekly_trend(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit ``ops ~ slope * t + level[weekday]`` per app.
 
-    Returns the per-app table ``app_id, first_day, last_day, history_days,
-    slope, mean_t, mean_y`` and the per-weekday table ``app_id, dow, mean_t_w,
-    mean_y_w`` (weekday means of time and ops).
-    """
-    t = _days_since_start(F.col("date"))
-    dated = history.withColumn("t", t).withColumn("dow", F.dayofweek("date"))
-    by_weekday = dated.groupBy("app_id", "dow").agg(F.avg("t").alias("mean_t_w"), F.avg("ops").alias("mean_y_w"))
-    centred = dated.join(by_weekday, ["app_id", "dow"]).select(
-        "app_id",
-        "first_day",
-        "date",
-        "t",
-        "ops",
-        (F.col("t") - F.col("mean_t_w")).alias("tc"),
-        (F.col("ops") - F.col("mean_y_w")).alias("yc"),
-    )
-    per_app = centred.groupBy("app_id", "first_day").agg(
-        F.max("date").alias("last_day"),
-        F.count(F.lit(1)).alias("history_days"),
-        F.sum(F.col("tc") * F.col("yc")).alias("sty"),
-        F.sum(F.col("tc") * F.col("tc")).alias("stt"),
-        F.avg("t").alias("mean_t"),
-        F.avg("ops").alias("mean_y"),
-    )
-    slope = F.when(F.col("stt") > 0, F.col("sty") / F.col("stt")).otherwise(F.lit(0.0))
-    trend = per_app.select("app_id", "first_day", "last_day", "history_days", slope.alias("slope"), "mean_t", "mean_y")
-    return trend, by_weekday
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
 
-def forecast_daily_ops(daily: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Forecast ``ops`` for the ``days`` days after the input's last day, per app.
+def fit(history: DataFrame) -> DataFrame:
+    """Add ``usual``, ``slope``, ``levels`` (by day of the history modulo 7) and ``patterned`` to each history.
+
+    The slope is the median change per day between equal weekdays half a history apart.
+    """
+    n = F.size("ops")
+    lag = ((n / 14).cast("int") * 7).alias("lag")
+    usual = history.select("app_id", "ops", n.alias("history_days"), median_of(F.col("ops")).alias("usual"), lag)
+    changes = F.transform(F.slice("ops", F.col("lag") + 1, n), lambda y, i: (y - F.get("ops", i)) / F.col("lag"))
+    sloped = usual.withColumn("slope", F.when(F.col("lag") > 0, median_of(changes)).otherwise(0.0))
+    flat = sloped.withColumn("flat", F.transform("ops", lambda y, i: y - F.col("slope") * i))
+    weekday = lambda w: median_of(F.filter("flat", lambda y, i: i % 7 == w))
+    levelled = flat.withColumn("levels", F.array(*[weekday(w) for w in range(7)]))
+    pattern_error = _total(F.transform("flat", lambda y, i: F.abs(y - F.get("levels", i % 7))))
+    usual_error = _total(F.transform("ops", lambda y: F.abs(y - F.col("usual"))))
+    better = (F.col("history_days") >= PATTERN_DAYS) & (pattern_error < PATTERN_ERROR * usual_error)
+    return levelled.select("app_id", "history_days", "usual", "slope", "levels", better.alias("patterned"))
+
+
+def forecast_daily_ops(
+    daily: DataFrame, days: int = FORECAST_DAYS, span: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """Forecast ``ops`` for the ``days`` days after the history, per app.
 
     ``daily`` holds ``app_id, date, ops`` (one row per app and day with usage).
-    Returns ``app_id, date, horizon, ops_forecast, fitted, slope,
-    history_days``: ``fitted`` is the model's value and ``ops_forecast`` the
-    same clipped at zero. A weekday the app has no history for uses the app's
-    overall means.
+    ``span`` is the first and last day to learn from, by default the days with
+    usual traffic. Returns ``app_id, date, horizon, ops_forecast`` (never below
+    zero), ``usual``, ``patterned, slope, history_days``.
     """
-    # One row per app and day, reused by every branch below.
-    trend, by_weekday = fit_weekly_trend(dense_history(materialize(daily)))
-    future = trend.select(
-        "app_id", "first_day", "slope", "mean_t", "mean_y", "history_days",
-        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("horizon"),
-        "last_day",
-    ).withColumn("date", F.date_add("last_day", F.col("horizon"))).withColumn("dow", F.dayofweek("date"))
-    scored = future.join(by_weekday, ["app_id", "dow"], "left")
-    level_t = F.coalesce(F.col("mean_t_w"), F.col("mean_t"))
-    level_y = F.coalesce(F.col("mean_y_w"), F.col("mean_y"))
-    fitted = level_y + F.col("slope") * (_days_since_start(F.col("date")) - level_t)
-    return scored.select(
+    daily = materialize(daily)
+    first, last = span or settled_span(daily)
+    future = fit(histories(daily, first, last)).withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    at = F.col("history_days") - 1 + F.col("horizon")
+    expected = F.when(F.col("patterned"), F.get("levels", at % 7) + F.col("slope") * at).otherwise(F.col("usual"))
+    return future.select(
         "app_id",
-        "date",
-        F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(fitted, F.lit(0.0)).alias("ops_forecast"),
-        fitted.alias("fitted"),
+        F.date_add(F.lit(last).cast("date"), F.col("horizon")).alias("date"),
+        "horizon",
+        F.greatest(expected, F.lit(0.0)).alias("ops_forecast"),
+        "usual",
+        "patterned",
         "slope",
         "history_days",
     )
@@ -108,3 +105,22 @@ def forecast_daily_ops(daily: DataFrame, days: int = FORECAST_DAYS) -> DataFrame
 def ops_forecast_per_app(requests: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Forecast each app's strict daily operations for the coming ``days`` days."""
     return forecast_daily_ops(daily_ops(requests), days)
+
+
+def backtest(requests: DataFrame, first: dt.date, last: dt.date, days: int = FORECAST_DAYS) -> DataFrame:
+    """Forecast the ``days`` days after ``last`` from those up to it, next to what happened.
+
+    Returns ``app_id, date, actual, baseline, forecast`` for every app billed
+    from ``first`` to ``last``; ``baseline`` is its median over all those days.
+    """
+    daily = materialize(daily_ops(requests))
+    known = daily.where(F.col("date").between(F.lit(first), F.lit(last)))
+    length = (last - first).days + 1
+    billed = F.collect_list("ops")
+    idle = F.array_repeat(F.lit(0.0), F.lit(length) - F.size(billed))
+    baseline = known.groupBy("app_id").agg(median_of(F.concat(billed, idle)).alias("baseline"))
+    forecast = forecast_daily_ops(known, days, (first, last)).select("app_id", "date", F.col("ops_forecast").alias("forecast"))
+    actual = daily.withColumnRenamed("ops", "actual")
+    return forecast.join(baseline, "app_id").join(actual, ["app_id", "date"], "left").select(
+        "app_id", "date", F.coalesce("actual", F.lit(0.0)).alias("actual"), "baseline", "forecast"
+    )

@@ -9,11 +9,14 @@ session's checkpoint root and return the table read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import apps as app_reports
 from meterflow.operators import (
+    changes,
     duplicates,
     forecast,
     names,
@@ -29,13 +32,14 @@ from meterflow.operators.duplicates import distinct_requests
 from meterflow.operators.flatten import contributions, line_array, usage_lines, value_rows
 from meterflow.operators.rules import PERMISSIVE, STRICT
 from meterflow.operators.user_function import usage_lines_by_function
-from meterflow.plans import incremental, merge, quarantine
+from meterflow.plans import dictionary, incremental, merge, quarantine, request_log
 from meterflow.plans.daily_usage import daily_usage_of, run_daily_usage
 from meterflow.schema import DAILY_USAGE_SCHEMA, UNBILLED_FIELDS
 from meterflow.session import work_path
 from meterflow.sources.requests import (
     APPS_TABLE,
     LATE_REQUESTS_TABLE,
+    RECEIPTS_TABLE,
     REQUESTS_TABLE,
     read_requests,
     read_table,
@@ -395,3 +399,38 @@ def monthly_invoice_local_month(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_usage_late_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strict usage group touched by the late delivery: totals before, after and the change."""
     return duplicates.late_usage_delta(_billed(spark, data_dir), read_requests(spark, [_late(data_dir)], skip=UNBILLED_FIELDS))
+
+
+def ops_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of the last week of March 2026 from the days before it, next to each app's median and what happened."""
+    return forecast.backtest(_billed(spark, data_dir), dt.date(2026, 3, 1), dt.date(2026, 3, 24))
+
+
+def usage_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names behind each app's change in strict operations in the week from 23 March 2026."""
+    return changes.usage_change_drivers(_billed(spark, data_dir), dt.date(2026, 3, 23))
+
+
+def receipt_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests received but never logged, and logged requests without a receipt."""
+    receipts = read_table(spark, data_dir, RECEIPTS_TABLE)
+    return changes.receipt_log_mismatches(receipts, _requests(spark, data_dir), _late_requests(spark, data_dir))
+
+
+def request_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both deliveries as one day-partitioned log without re-delivered copies, the late one added to the main one."""
+    path = work_path(spark, "request-log")
+    for delivery in (_main(data_dir), _late(data_dir)):
+        request_log.add_delivery(spark, delivery, path)
+    return request_log.read_log(spark, path)
+
+
+def value_name_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers for all billed names, first of the main log, then of the late delivery; usage is written with them."""
+    path = work_path(spark, "value-names")
+    for delivery in (_main(data_dir), _late(data_dir)):
+        dictionary.extend_dictionary(spark, delivery, path)
+    names = dictionary.read_dictionary(spark, path)
+    both = read_requests(spark, [_main(data_dir), _late(data_dir)], skip=UNBILLED_FIELDS)
+    dictionary.with_value_ids(daily_usage_of(both, STRICT), names).write.parquet(work_path(spark, "numbered-usage"))
+    return names.select("kind", "value", "value_id", (F.col("extension") == 1).alias("in_main"))

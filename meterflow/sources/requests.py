@@ -22,6 +22,7 @@ from meterflow.schema import REQUEST_SCHEMA, without_fields
 REQUESTS_TABLE = "billing_requests"
 LATE_REQUESTS_TABLE = "billing_requests_late"
 APPS_TABLE = "apps"
+RECEIPTS_TABLE = "request_receipts"
 
 
 def require_paths(paths: Iterable[str] | str) -> list[str]:

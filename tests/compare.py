@@ -13,7 +13,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("billing_requests", "billing_requests_late", "apps")
+TABLES = ("billing_requests", "billing_requests_late", "request_receipts", "apps")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,4 +1,4 @@
-"""Forecast and segmentation checked against exact constructions and a brute-force fit."""
+"""Forecast and segmentation checked against exact constructions, plain medians and a held-out week."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from meterflow import queries
 from meterflow.operators.forecast import forecast_daily_ops
 from meterflow.operators.segments import FEATURES, cluster_apps
 
@@ -31,30 +32,30 @@ def test_forecast_recovers_trend_and_weekday_pattern(spark):
         assert out[(2, h)].ops_forecast == pytest.approx(max(0.0, 50.0 - (27 + h)), abs=1e-6)
 
 
-def test_forecast_matches_least_squares_on_sparse_history(spark):
+def test_forecast_is_the_median_where_a_rare_day_is_huge(spark):
     rng = np.random.default_rng(3)
-    rows = []
-    for app in range(5):
-        for i in range(40):
-            if rng.random() < 0.7:
-                rows.append((app, START + dt.timedelta(days=i), float(rng.integers(0, 100))))
+    rows = [(app, START + dt.timedelta(days=i), float(rng.integers(0, 100))) for app in range(5) for i in range(40) if i == 39 or rng.random() < 0.7]
+    rows = [(a, d, 1e9 if d.day == 9 else y) for a, d, y in rows]
     daily = spark.createDataFrame(rows, "app_id long, date date, ops double")
-    got = {(r.app_id, r.horizon): r.fitted for r in forecast_daily_ops(daily, days=3).collect()}
-    last = max(d for _, d, _ in rows)
+    got = {r.app_id: r for r in forecast_daily_ops(daily, days=1).collect()}
     for app in range(5):
         mine = {d: y for a, d, y in rows if a == app}
-        first = min(mine)
-        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-        def design(day):
-            return [float((day - first).days)] + [1.0 if day.isoweekday() % 7 == w else 0.0 for w in range(7)]
-
-        x = np.array([design(d) for d in days])
-        y = np.array([mine.get(d, 0.0) for d in days])
-        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
-        for h in range(1, 4):
-            day = last + dt.timedelta(days=h)
-            assert got[(app, h)] == pytest.approx(float(np.array(design(day)) @ coef), rel=1e-6, abs=1e-6)
+        days = (max(mine) - min(mine)).days + 1
+        assert not got[app].patterned
+        assert got[app].ops_forecast == np.median([*mine.values(), *[0.0] * (days - len(mine))])
+
+
+def test_a_stray_future_day_does_not_stretch_the_calendar(spark):
+    rows = [(app, START + dt.timedelta(days=i), 1.0) for app in range(30) for i in range(3)] + [(0, dt.date(2999, 1, 1), 1.0)]
+    daily = spark.createDataFrame(rows, "app_id long, date date, ops double")
+    assert {(r.date, r.history_days) for r in forecast_daily_ops(daily, days=1).collect()} == {(START + dt.timedelta(days=3), 3)}
+
+
+def test_forecast_of_a_held_out_week_is_as_good_as_the_median(spark, sf_medium):
+    rows = queries.ops_forecast_backtest(spark, sf_medium).toPandas()
+    assert not rows.isna().any().any() and not rows.duplicated(["app_id", "date"]).any()
+    busy = rows[rows.baseline > 0]  # billed on more than half of the days
+    assert (busy.forecast - busy.actual).abs().median() <= 1.1 * (busy.baseline - busy.actual).abs().median()
 
 
 def test_clusters_separate_distinct_usage_mixes(spark):
