@@ -6,8 +6,10 @@ tags and keeps a state, and their composition gives the clause one pattern,
 such as an insult aimed at a person or a quoted, negated threat. A text's score
 comes from the patterns of its clauses, not from single words.
 
-What is learnt from labelled documents: which word stems insult, and the weight
-of every pattern.
+What is learnt from labelled documents: which words insult, and the weight of
+every pattern. A word is learnt by its shortest start that separates toxic from
+other texts, so that its inflections count too; a start that clean words share
+is lengthened, up to the whole word.
 
 Defined results: a null or empty text gets the score of a text without any
 matched clause. Without labelled rows of both kinds nothing is learnt beyond the
@@ -22,13 +24,14 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.session import materialize
 
-STEM = 4
+SHORTEST, LONGEST = 4, 20  # characters in a learnt word start; the blank after a word counts as one
 # English words that start the grammar; more stems are learnt.
 INSULTS = "idiot moron stupid pathetic loser worthless disgusting scum trash clown".split()
 THREATS = "kill hurt destroy beat shoot stab burn".split()
@@ -45,9 +48,13 @@ class Grammar:
     """The words of each tag, the learnt insulting stems, and the weights (log odds) of clause patterns."""
 
     stems: frozenset[str] = frozenset()
-    weights: dict[str, float] = field(default_factory=lambda: {"insult": 3.0, "threat": 3.0, "insult+target": 4.0})
+    weights: dict[str, float] = field(default_factory=lambda: {"insult": 3.0, "insults": 4.0, "threat": 3.0, "insult+target": 4.0})
     bias: float = -2.0
 
+    def weight(self, pattern: str) -> float:
+        """The weight of a pattern, or of its first part if the whole is unknown."""
+        return self.weights.get(pattern, self.weights.get(pattern.split("+")[0], 0.0))
+
     def tags(self) -> dict[str, str]:
         """The tag that the transducers read for each stated word."""
         named = (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("intent", INTENT), ("harm", THREATS), ("insult", INSULTS))
@@ -81,18 +88,29 @@ def clause_pattern(tags: list[str]) -> str:
     return "+".join(filter(None, (insult, threat, target, negation, report)))
 
 
+def repeated(n: int) -> float:
+    """How much a pattern counts that occurs n times."""
+    return 1 + math.log(n)
+
+
+def starts(word: str) -> list[str]:
+    """The starts of a word that can be learnt, shortest first; the whole word ends with a blank."""
+    word += " "
+    return [word[:n] for n in range(min(SHORTEST, len(word)), min(LONGEST, len(word)) + 1)]
+
+
 class Reader:
     """Turns texts into the patterns of their clauses."""
 
     def __init__(self, grammar: Grammar) -> None:
         self.grammar, self.known = grammar, grammar.tags()
         words = sorted({*THREATS, *INSULTS, *grammar.stems}, key=len, reverse=True)
-        self.words = words
-        self.hot = re.compile("|".join(map(re.escape, words)))
+        self.words = [w.rstrip() for w in words]
+        self.hot = re.compile("|".join(map(re.escape, self.words)))
 
     def tag(self, word: str) -> str | None:
         """The tag of a lower-case word: a stated one, or that of an insulting stem."""
-        return self.known.get(word) or ("insult" if word[:STEM] in self.grammar.stems else None)
+        return self.known.get(word) or ("insult" if not self.grammar.stems.isdisjoint(starts(word)) else None)
 
     def patterns(self, text: str | None) -> Counter[str]:
         """How often each pattern occurs in the clauses of a text."""
@@ -112,19 +130,16 @@ class Reader:
 
     def score(self, text: str | None) -> float:
         """How likely a text is toxic, from 0 to 1. Repeats of a pattern count less and less."""
-        weights = self.grammar.weights
-        odds = self.grammar.bias + sum(
-            weights.get(p, weights.get(p.split("+")[0], 0.0)) * (1 + math.log(n)) for p, n in self.patterns(text).items()
-        )
+        odds = self.grammar.bias + sum(self.grammar.weight(p) * repeated(n) for p, n in self.patterns(text).items())
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", docs: int = 40_000, stems: int = 5_000) -> Grammar:
+def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", docs: int = 40_000, stems: int = 50_000) -> Grammar:
     """Learn insulting stems and pattern weights from labelled documents.
 
     At most about ``docs`` documents are read, chosen by a hash of the text, and
-    at most ``stems`` stems are kept. A stem counts as insulting if it is many
-    times as frequent in toxic documents as in others, and in one percent of them.
+    at most ``stems`` word starts reach the driver. A start counts as insulting if it is
+    many times as frequent in toxic documents as in others, and in one percent of them.
     """
     rows = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")
@@ -138,35 +153,59 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", docs: i
     kinds = {True: 0, False: 0} | {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not all(kinds.values()):
         return Grammar()
-    words = F.split(F.lower("text"), r"[^\p{L}']+")
-    heads = F.array_distinct(F.transform(F.filter(words, lambda w: F.length(w) >= STEM), lambda w: F.left(w, F.lit(STEM))))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+(?:'\p{L}+)?)")))
+    size = lambda w, most: F.least(F.length(w) + 1, F.lit(most))
+    heads = F.transform(words, lambda w: F.transform(F.sequence(size(w, SHORTEST), size(w, LONGEST)), lambda n: F.rpad(F.left(w, n), n, " ")))
     counts = (
-        sample.select("toxic", F.explode(heads).alias("stem"))
+        sample.select("toxic", F.explode(F.array_distinct(F.flatten(heads))).alias("stem"))
         .groupBy("stem")
         .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
     )
     odds = (F.col("bad") + 0.5) / kinds[True] / ((F.col("good") + 0.5) / kinds[False])
-    top = counts.where(F.col("bad") >= max(5, kinds[True] // 100)).withColumn("odds", odds).where("odds > 20").orderBy(F.desc("bad"), "stem").limit(stems)
-    found = frozenset(r.stem for r in top.collect())
-    return _weighted(sample, Grammar(stems=found))
+    top = counts.where(F.col("bad") >= max(5, kinds[True] // 100)).withColumn("odds", odds).where("odds > 20").orderBy(F.desc("bad"), F.length("stem"), "stem").limit(stems)
+    found: set[str] = set()
+    for r in top.collect():  # a start comes before its longer forms, which are in no more documents
+        if not any(r.stem[:n] in found for n in range(1, len(r.stem))):
+            found.add(r.stem)
+    return _weighted(sample, Grammar(stems=frozenset(found)))
 
 
 def _weighted(sample: DataFrame, grammar: Grammar) -> Grammar:
-    """Log odds of each pattern in toxic documents, and of a document in which none occurs."""
+    """Weights of patterns by logistic regression, so that one stray insult weighs less than several if the sample says so."""
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<pattern:string,n:bigint>>")
     def patterns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = Reader(grammar)
         for texts in batches:
-            yield pa.array([sorted(reader.patterns(t.as_py())) or ["none"] for t in texts], pa.list_(pa.string()))
-
-    seen = sample.select("toxic", F.explode(patterns("text")).alias("pattern")).groupBy("pattern")
-    rows = seen.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).collect()
-    odds = {r.pattern: math.log((r.bad + 0.5) / (r.good + 0.5)) for r in rows}
-    bias = odds.pop("none", Grammar().bias)
-    stated = Grammar()  # patterns that the sample lacks keep their stated odds
-    unseen = {p: w + stated.bias - bias for p, w in stated.weights.items()}
-    return Grammar(grammar.stems, {**unseen, **{p: o - bias for p, o in odds.items()}}, bias)
+            found = [[{"pattern": p, "n": n} for p, n in sorted(reader.patterns(t.as_py()).items())] for t in texts]
+            yield pa.array(found, pa.list_(pa.struct([("pattern", pa.string()), ("n", pa.int64())])))
+
+    seen = sample.select("toxic", patterns("text").alias("patterns")).groupBy("patterns")
+    rows = seen.agg(F.count_if("toxic").alias("bad"), F.count("*").alias("all")).collect()
+    stated = Grammar()
+    names = sorted({p.pattern for r in rows for p in r.patterns} | set(stated.weights))
+    x = np.zeros((len(rows), len(names) + 1))
+    for i, r in enumerate(rows):
+        for p in r.patterns:
+            x[i, names.index(p.pattern)] = repeated(p.n)
+    # Fitted are the odds of a text with one pattern alone, so those that the sample says little about stay as stated.
+    x[:, -1] = 1 - x.sum(1)
+    start = np.array([*(stated.weight(p) + stated.bias for p in names), stated.bias])
+    *odds, bias = _regression(x, np.array([r.bad for r in rows]), np.array([r["all"] for r in rows]), start).tolist()
+    return Grammar(grammar.stems, {p: o - bias for p, o in zip(names, odds, strict=True)}, bias)
+
+
+def _regression(x: np.ndarray, bad: np.ndarray, total: np.ndarray, start: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Weights of the columns for the log odds of ``bad`` among ``total``, by Newton's method; a small ridge holds them near ``start``."""
+    weights = start.copy()
+    for _ in range(100):
+        likely = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (bad - total * likely) - ridge * (weights - start)
+        step = np.linalg.solve((x.T * (total * likely * (1 - likely))) @ x + ridge * np.eye(len(weights)), slope)
+        weights += step / max(1.0, np.abs(step).max())  # at most one unit at a time, so that it can't overshoot
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
 
 
 def scores(text: Column, grammar: Grammar) -> Column:
