@@ -94,6 +94,12 @@ def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 16
     )
 
 
+def _row_sums(places: np.ndarray, vectors: np.ndarray, number: int) -> np.ndarray:
+    """The sum of the vectors at each place below ``number``."""
+    cells = places[:, None] * SIZE + np.arange(SIZE)
+    return np.bincount(cells.ravel(), vectors.ravel(), number * SIZE).reshape(number, SIZE)
+
+
 class LogBilinear:
     """Scores of the next class: a weighted sum of the vectors of the classes before it, times its own vector."""
 
@@ -128,14 +134,11 @@ class LogBilinear:
         false = 1 / (1 + np.exp(-(state @ self.after[drawn].T + self.bias[drawn] - log_noise[drawn]))) / 8
         up = (1 - real)[:, None]
         pull = up * self.after[classes] - false @ self.after[drawn]
-        after = np.zeros_like(self.after)
-        np.add.at(after, classes, up * state)
-        np.add.at(after, drawn, -false.T @ state)
-        before = np.zeros_like(self.before)
-        np.add.at(before, contexts, pull[:, None, :] * self.near)
+        after = _row_sums(classes, up * state, self.number) - _row_sums(drawn, false.T @ state, self.number)
+        before = _row_sums(contexts.ravel(), pull[:, None, :] * self.near, self.number + 1)
         bias = np.bincount(classes, up[:, 0], self.number) - np.bincount(drawn, false.sum(0), self.number)
         near = (vectors * pull[:, None, :]).sum(0)
-        slope = np.concatenate([before.ravel(), after.ravel(), near.ravel(), bias.astype(np.float32)]) / len(classes)
+        slope = np.concatenate([before.ravel(), after.ravel(), near.ravel(), bias]).astype(np.float32) / len(classes)
         self.steepness += slope**2
         self.weights += rate * slope / np.sqrt(self.steepness)
 
@@ -149,28 +152,35 @@ class LogBilinear:
             scores = state @ self.after.T + self.bias
             own = scores[np.arange(len(scores)), classes[some]]
             most = scores.max(1)
-            out[some] = own - most - np.log(np.exp(scores - most[:, None]).sum(1))
+            scores -= most[:, None]
+            out[some] = own - most - np.log(np.exp(scores, out=scores).sum(1))
         return out
 
 
-def train(texts: DataFrame, classes: Classes, noise: np.ndarray, text: str = "text", rate: float = 0.1, share: float = 0.25) -> LogBilinear:
+def examples(texts: pa.Array, classes: Classes, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every token's context and class once, 50 texts mixed at a time."""
+    for begin in range(0, len(texts), 50):
+        found = [classes.of(tokens(t))[0] for t in texts[begin : begin + 50].to_pylist()]
+        contexts = np.concatenate([LogBilinear.contexts(c, classes.number) for c in found])
+        targets = np.concatenate(found)
+        order = rng.permutation(len(targets))
+        for i in range(0, len(order), BATCH):
+            some = order[i : i + BATCH]
+            yield contexts[some], targets[some]
+
+
+def train(texts: DataFrame, classes: Classes, noise: np.ndarray, text: str = "text", rate: float = 0.1) -> LogBilinear:
     """Train a copy of the model on each partition and average the weights, by how many tokens each has seen.
 
-    Of every text, a random ``share`` of the tokens are predicted; all of them serve as context.
+    Every token of every text is predicted once.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen, rng = LogBilinear(classes.number, start), 0, np.random.default_rng(2)
         for batch in batches:
-            for begin in range(0, batch.num_rows, 50):
-                found = [classes.of(tokens(t))[0] for t in batch.column(0)[begin : begin + 50].to_pylist()]
-                contexts = np.concatenate([LogBilinear.contexts(c, classes.number) for c in found])
-                targets = np.concatenate(found)
-                order = rng.permutation(len(targets))[: 1 + int(share * len(targets))]
-                for i in range(0, len(order), BATCH):
-                    some = order[i : i + BATCH]
-                    model.train(contexts[some], targets[some], noise, rate, rng)
-                    seen += len(some)
+            for contexts, targets in examples(batch.column(0), classes, rng):
+                model.train(contexts, targets, noise, rate, rng)
+                seen += len(targets)
         if seen:
             place = pa.array(np.arange(len(model.weights)))
             yield pa.RecordBatch.from_arrays([place, pa.array(model.weights.astype(float) * seen), pa.array(np.full(len(place), float(seen)))], ["i", "w", "n"])
