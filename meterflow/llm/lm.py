@@ -82,8 +82,14 @@ class Classes:
         return classes, places
 
 
-def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 160, endings: int = 80) -> Classes:
-    """Classes from the counts of all training words; what reaches the driver is bounded by the three numbers."""
+def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 256, endings: int = 120) -> Classes:
+    """Classes from the counts of all training words.
+
+    ``own`` and ``endings`` are the least numbers of words and endings with a class of
+    their own. Both grow with the cube root of the vocabulary, from 262,144 words on by default.
+    """
+    growth = max(1.0, (vocabulary.count() / 2**18) ** (1 / 3))
+    own, endings = round(own * growth), round(endings * growth)
     top = vocabulary.orderBy(F.desc("count"), "word").limit(frequent).collect()
     ending = F.expr("substring(word, greatest(1, octet_length(word) - 1), 2)")
     ends = vocabulary.groupBy(ending.alias("e")).agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "e").limit(endings).collect()
