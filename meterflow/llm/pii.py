@@ -144,7 +144,7 @@ def _secret(m: re.Match[str], key: bytes) -> str:
 # What to look for, in order: an earlier kind wins where two begin at the same place.
 KINDS: dict[str, tuple[str, Callable[[re.Match[str], bytes], str | None]]] = {
     "email": (r"(?P<user>[\w.+-]{1,64})@(?P<host>[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24})\b", _email),
-    "secret": (r"""\b(?:(?:password|passwd|pwd|token|secret|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?|AKIA)(?P<secret>[A-Za-z0-9_/+-]{8,200})""", _secret),
+    "secret": (r"""\b(?:(?i:password|passwd|pwd|token|secret|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?|AKIA)(?P<secret>[A-Za-z0-9_/+-]{8,200})""", _secret),
     "account": (r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "date": (
@@ -156,7 +156,7 @@ KINDS: dict[str, tuple[str, Callable[[re.Match[str], bytes], str | None]]] = {
     "phone": (r"(?:\+\d{1,3}[ .-]?|(?<![\w+]))(?P<national>\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|(?<=\d[ .-])\d{1,4}(?:[ .-]\d{2,8}){1,3})(?!\d)", _phone),
 }
 FINDERS = [(name, re.compile(pattern), replace) for name, (pattern, replace) in KINDS.items()]
-LIKELY = re.compile(r"[0-9@]|AKIA|(?:passw|pwd|token|secret|key)\S{0,3}\s{0,3}[=:]")
+LIKELY = re.compile(r"[0-9@=:]|AKIA")  # every kind needs one of these
 AROUND = 300
 
 
@@ -184,7 +184,9 @@ def _stretches(text: str) -> list[tuple[int, int]]:
             spans[-1][1] = last
         else:
             spans.append([first, last])
-        at = last
+        if last == len(text):
+            break
+        at = max(m.end(), last - 4)  # a secret may follow up to three blanks after its sign
     return [(a, b) for a, b in spans]
 
 
