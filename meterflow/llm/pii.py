@@ -90,8 +90,10 @@ def _address(m: re.Match[str], key: bytes) -> str | None:
     parts = [int(x) for x in m[0].split(".")]
     if max(parts) > 255 or parts[0] in (0, 127):
         return None
-    value = permuted(int.from_bytes(bytes(parts), "big") - (1 << 24), 223 << 24, key, "ip") + (1 << 24) if parts[0] < 224 else None
-    return None if value is None else ".".join(map(str, value.to_bytes(4, "big")))
+    # Single hosts, multicast and reserved addresses stay within their own range.
+    first, end = next((a, b) for a, b in ((1, 224), (224, 240), (240, 256)) if parts[0] < b)
+    value = permuted(int.from_bytes(bytes(parts), "big") - (first << 24), (end - first) << 24, key, f"ip/{first}") + (first << 24)
+    return ".".join(map(str, value.to_bytes(4, "big")))
 
 
 def _email(m: re.Match[str], key: bytes) -> str:
