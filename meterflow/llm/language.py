@@ -72,7 +72,7 @@ def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400,
     some = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h")
     )
-    share = some.groupBy("lang").agg((docs / F.count("*") * 1_000_000).alias("share"))
+    share = some.groupBy("lang").agg((docs / F.count_distinct("h") * 1_000_000).alias("share"))
     sample = some.join(F.broadcast(share), "lang").where(F.pmod("h", F.lit(1_000_000)) < F.col("share")).dropDuplicates(["lang", "h"])
     split = F.array_distinct(F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\s]+", "")), r"\s+"))
     counted = sample.select("lang", F.explode(split).alias("word")).where("word <> ''").groupBy("lang", "word").count()
