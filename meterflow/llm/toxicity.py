@@ -23,6 +23,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ INTENT = "will gonna going shall should must".split()
 TARGETS = "you your youre you're u he she they them him her".split()
 NEGATIONS = "not never no isn't aren't don't wasn't nobody without".split()
 REPORTS = "said says wrote called claims claimed quoted alleged".split()
-CLAUSE_END = re.compile(r"[.!?;:]+(?:\s+|$)|\n+")
+CLAUSE_END = re.compile(r"(?<![.!?;:])[.!?;:]++(?:\s+|$)|\n+")  # each run of signs is read once
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
@@ -104,29 +105,17 @@ class Reader:
 
     def __init__(self, grammar: Grammar) -> None:
         self.grammar, self.known = grammar, grammar.tags()
-        words = sorted({*THREATS, *INSULTS, *grammar.stems}, key=len, reverse=True)
-        self.words = [w.rstrip() for w in words]
-        self.hot = re.compile("|".join(map(re.escape, self.words)))
+        self.tag = lru_cache(100_000)(self._tag)
 
-    def tag(self, word: str) -> str | None:
+    def _tag(self, word: str) -> str | None:
         """The tag of a lower-case word: a stated one, or that of an insulting stem."""
         return self.known.get(word) or ("insult" if not self.grammar.stems.isdisjoint(starts(word)) else None)
 
     def patterns(self, text: str | None) -> Counter[str]:
         """How often each pattern occurs in the clauses of a text."""
-        lower, found, done = (text or "").lower(), Counter(), 0
-        if not any(w in lower for w in self.words):
-            return found
-        for m in self.hot.finditer(lower):  # only clauses that hold such a word can match
-            if m.start() < done:
-                continue
-            begin = max((e.end() for e in CLAUSE_END.finditer(lower, max(done, m.start() - 2000), m.start())), default=max(done, m.start() - 2000))
-            end = CLAUSE_END.search(lower, m.end())
-            done = end.start() if end else len(lower)
-            pattern = clause_pattern([t for w in WORD.findall(lower, begin, done) if (t := self.tag(w))])
-            if pattern:
-                found[pattern] += 1
-        return found
+        clauses = CLAUSE_END.split((text or "").lower())
+        found = (clause_pattern([t for w in WORD.findall(c) if (t := self.tag(w))]) for c in clauses)
+        return Counter(filter(None, found))
 
     def score(self, text: str | None) -> float:
         """How likely a text is toxic, from 0 to 1. Repeats of a pattern count less and less."""
