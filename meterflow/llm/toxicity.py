@@ -12,8 +12,8 @@ other texts, so that its inflections count too; a start that clean words share
 is lengthened, up to the whole word.
 
 Defined results: a null or empty text gets the score of a text without any
-matched clause. Without labelled rows of both kinds nothing is learnt beyond the
-stated words, and the stated weights apply.
+matched clause. Without labelled rows of both kinds no insults are known: only
+threats count, with their stated weight.
 """
 
 from __future__ import annotations
@@ -33,8 +33,7 @@ from pyspark.sql import functions as F
 from meterflow.session import materialize
 
 SHORTEST, LONGEST = 4, 20  # characters in a learnt word start; the blank after a word counts as one
-# English words that start the grammar; more stems are learnt.
-INSULTS = "idiot moron stupid pathetic loser worthless disgusting scum trash clown".split()
+# English words that start the grammar; those that insult are learnt.
 THREATS = "kill hurt destroy beat shoot stab burn".split()
 INTENT = "will gonna going shall should must".split()
 TARGETS = "you your youre you're u he she they them him her".split()
@@ -58,7 +57,7 @@ class Grammar:
 
     def tags(self) -> dict[str, str]:
         """The tag that the transducers read for each stated word."""
-        named = (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("intent", INTENT), ("harm", THREATS), ("insult", INSULTS))
+        named = (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("intent", INTENT), ("harm", THREATS))
         return {w: tag for tag, words in named for w in words}
 
 
