@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of training-data tables.
 
 Each function takes a SparkSession and the folder that holds ``documents``,
-``labels``, ``conversations`` and ``embeddings`` (one Parquet folder or file
+``labels``, ``conversations``, ``pages`` and ``embeddings`` (one Parquet folder or file
 each, named ``<table>.parquet``) and returns a DataFrame.
 """
 
@@ -14,9 +14,10 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import ann, bpe, language, lm, packing, pii, quality, simhash, toxicity
+from meterflow.llm import alignment, ann, bpe, compression, extraction, language, lm, packing, pii, quality, simhash, toxicity
 from meterflow.llm.batches import use_small_batches
 from meterflow.llm.folds import fold
+from meterflow.session import materialize
 from meterflow.sources.requests import read_table
 
 
@@ -105,3 +106,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all other vectors to every twentieth one."""
     return ann.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with its error and that of all vectors of its label."""
+    coded, books = compression.compress(read_table(spark, data_dir, "embeddings"), carry=("label",))
+    coded = materialize(coded)
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(books and books.digest()).cast("string").alias("codebooks_sha256"),
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    definition = bpe.tokenizer_from_file(spark, os.path.join(folder, "byte_bpe_50k.json"))
+    model = alignment.read_pieces(spark, os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.agreement(_documents(spark, data_dir), definition, model)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    use_small_batches(spark)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = pages.select("page_id", "url", extraction.main_text(F.col("html"), extraction.learn(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
