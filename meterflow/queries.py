@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import apps as app_reports
 from meterflow.operators import (
+    apportion,
     changes,
     duplicates,
     forecast,
@@ -23,6 +24,7 @@ from meterflow.operators import (
     reports,
     rule_diff,
     segments,
+    similar_names,
     sketches,
     traffic,
     validate,
@@ -32,7 +34,7 @@ from meterflow.operators.duplicates import distinct_requests
 from meterflow.operators.flatten import contributions, line_array, usage_lines, value_rows
 from meterflow.operators.rules import PERMISSIVE, STRICT
 from meterflow.operators.user_function import usage_lines_by_function
-from meterflow.plans import dictionary, incremental, merge, quarantine, request_log
+from meterflow.plans import closing, dictionary, erasure, history, incremental, merge, quarantine, request_log, retention
 from meterflow.plans.daily_usage import daily_usage_of, run_daily_usage
 from meterflow.schema import DAILY_USAGE_SCHEMA, UNBILLED_FIELDS
 from meterflow.session import work_path
@@ -44,6 +46,7 @@ from meterflow.sources.requests import (
     read_requests,
     read_table,
     table_path,
+    write_partitioned,
 )
 
 
@@ -434,3 +437,47 @@ def value_name_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     both = read_requests(spark, [_main(data_dir), _late(data_dir)], skip=UNBILLED_FIELDS)
     dictionary.with_value_ids(daily_usage_of(both, STRICT), names).write.parquet(work_path(spark, "numbered-usage"))
     return names.select("kind", "value", "value_id", (F.col("extension") == 1).alias("in_main"))
+
+
+def request_ops_apportioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its operations split over its billed values in whole numbers."""
+    return apportion.apportioned_requests(_requests(spark, data_dir))
+
+
+def daily_usage_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All past states of strict daily usage, from both deliveries and the receipts."""
+    receipts = table_path(data_dir, RECEIPTS_TABLE)
+    path = history.write_history(spark, [_main(data_dir), _late(data_dir)], receipts, work_path(spark, "usage-history"))
+    return history.read_history(spark, path)
+
+
+def similar_value_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of an app that differ by a single character."""
+    return similar_names.similar_value_names(_billed(spark, data_dir))
+
+
+def weekly_name_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that each app kept, dropped and took up between any two weeks; the late delivery is added to the main one's summaries."""
+    path = work_path(spark, "weekly-names")
+    for delivery in (_main(data_dir), _late(data_dir)):
+        retention.add_delivery(spark, delivery, path)
+    return retention.retention(retention.read_summaries(spark, path))
+
+
+def close_billing_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices of March 2026."""
+    root, month = work_path(spark, "closed-months"), dt.date(2026, 3, 1)
+    closing.close_month(
+        spark, month, [_main(data_dir), _late(data_dir)], table_path(data_dir, RECEIPTS_TABLE), _apps(spark, data_dir), root
+    )
+    return closing.read_closed(spark, root).where(F.col("month") == F.lit(month)).drop("month")
+
+
+def erase_deleted_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was removed of apps deleted before March 2026, from the request log and from daily usage."""
+    log, usage = work_path(spark, "request-log"), work_path(spark, "daily-usage")
+    request_log.add_delivery(spark, [_main(data_dir), _late(data_dir)], log)
+    write_partitioned(daily_usage_of(request_log.read_log(spark, log), STRICT).select(*merge.USAGE_COLUMNS), usage, "date")
+    gone = erasure.deleted_before(_apps(spark, data_dir), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
+    requests = erasure.erase_apps(spark, log, request_log.LOG_SCHEMA, gone, app="customer_id")
+    return erasure.erasure_report(gone, requests, erasure.erase_apps(spark, usage, merge.USAGE_TABLE_SCHEMA, gone))

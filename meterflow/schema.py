@@ -65,6 +65,17 @@ REQUEST_SCHEMA = T.StructType(
 
 REQUEST_COLUMNS = tuple(f.name for f in REQUEST_SCHEMA.fields)
 
+# The collector's receipt log: one row for each request row it took in.
+RECEIPT_SCHEMA = T.StructType(
+    [
+        T.StructField("received_at", T.LongType()),
+        T.StructField("request_id", T.StringType()),
+        T.StructField("server_time", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("operations", T.LongType()),
+    ]
+)
+
 # Fields the billing rules never read; jobs leave them out of the read schema.
 # Spark prunes unused top-level columns by itself, but not nested fields of
 # arrays that are exploded, so the scan would otherwise read them.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from golden import request_rows
 from meterflow.operators.reports import strict_daily_usage
-from meterflow.schema import REQUEST_SCHEMA
+from meterflow.plans import partitions
+from meterflow.schema import RECEIPT_SCHEMA, REQUEST_SCHEMA
+from meterflow.streaming import latency, silence
 from meterflow.streaming import requests as request_streams
 from meterflow.streaming import usage as usage_streams
 
@@ -80,3 +83,50 @@ def test_quarantine_stream_routes_every_row_once(spark, root):
     reasons = sorted(r.reason for r in request_streams.read_quarantine(spark, bad).collect())
     assert reasons == ["contrib.values.Value", "operations"]
     assert request_streams.read_clean(spark, clean).count() == len(rows)
+
+
+def test_latency_stream_counts_each_receipt_once_after_a_stop_during_an_update(spark, root, monkeypatch):
+    day = 86_400_000
+    # Made-up receipts: received, id, sent, app, operations.
+    rows = [(10 * day + i, None, 10 * day - (i % 4) * day + 7 * i, i % 3, i) for i in range(60)] + [(5, "early", 9, 1, 2)]
+    landing, table, checkpoint = f"{root}/landing", f"{root}/latency", f"{root}/checkpoint"
+    arrive = lambda some: spark.createDataFrame(some, RECEIPT_SCHEMA).write.mode("append").parquet(landing)
+    start = lambda: latency.start_latency_stream(spark, landing, table, checkpoint, max_files_per_trigger=3)
+    arrive(rows[:20])
+    start()
+    arrive(rows[20:])
+    write, calls = partitions.write_partitioned, []
+
+    def stopped(*args, **options):
+        calls.append(args)
+        if len(calls) == 2:  # the first call stages the new rows, the second moves them in
+            raise RuntimeError("stopped")
+        write(*args, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(partitions, "write_partitioned", stopped)
+        start()
+    start()
+    expected = latency.arrival_latency(spark.createDataFrame(rows, RECEIPT_SCHEMA)).select(*latency.LATENCY_SCHEMA.fieldNames())
+    assert_same_rows([tuple(r) for r in latency.read_latency(spark, table).collect()], [tuple(r) for r in expected.collect()])
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_silences_do_not_depend_on_the_order_of_arrival(spark, root, files):
+    rng = random.Random(files)
+    pause = 100
+    # Made-up request times, some exactly the pause apart; the last app is silent from early on.
+    times = {app: [rng.randrange(0, 6000, 20 * app) for _ in range(40)] for app in range(1, 6)} | {6: [0, 100, 201]}
+    rows = [(None, t, app, None, 1) for app, own in times.items() for t in own]
+    rng.shuffle(rows)
+    landing = f"{root}/landing"
+    for part in (rows[:60], rows[60:150], rows[150:] + rows[:5]):
+        spark.createDataFrame(part, REQUEST_SCHEMA).repartition(5).write.mode("append").parquet(landing)
+        silence.start_silence_stream(spark, landing, f"{root}/spans", f"{root}/checkpoint", pause, max_files_per_trigger=files)
+    latest = max(t for _, t, *_ in rows)
+    expected = []
+    for app, own in times.items():
+        own = sorted(own)
+        expected += [(app, a, b) for a, b in zip(own, own[1:], strict=False) if b - a > pause]
+        expected += [(app, own[-1], None)] if latest - own[-1] > pause else []
+    assert_same_rows([tuple(r) for r in silence.read_silences(spark, f"{root}/spans", pause).collect()], expected)
