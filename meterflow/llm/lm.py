@@ -1,18 +1,24 @@
 """Scoring texts with a log-bilinear language model.
 
 A word's probability is that of its class after the words before it, times its
-share of the class. Frequent words are classes of their own; the others are
-classed by their ending. The class probabilities come from a log-bilinear
+share of the class. The most frequent words are classes of their own; the others
+are classed by their ending. The class probabilities come from a log-bilinear
 network trained by noise-contrastive estimation, one copy for each partition of
 the training texts, whose weights are averaged. Scoring normalises over all
-classes by matrix products. Shares come from the counts of all training words.
+classes by matrix products.
 
-The counts of the most frequent words go to every worker; those of the others
-are joined, so the vocabulary may be of any size.
+Within a class, words share by their counts in the training texts. Each count
+is lowered by a discount, and what that saves goes to unseen words: how many of
+those to expect follows from the words seen once or twice. All words not seen in
+training count as one, whose probability is the sum of what the classes leave it.
+
+Texts are split into words and numbered once, for training and scoring alike.
+The counts of frequent words go to every worker; those of the others are joined,
+so the vocabulary may be of any size.
 
 Defined results: a null text is scored like an empty one, which is an end token
 alone. Rows that share an id are scored each on their own. Without training
-texts every word is unknown and the score equals that of even classes.
+texts there is a single class that holds unseen words only, so scores are 0.
 """
 
 from __future__ import annotations
@@ -23,16 +29,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import materialize
+from meterflow.session import materialize, work_path
 
 END = b""  # no word is empty, so this can stand for the end of a text
 CONTEXT = 3
 SIZE = 16
 NOISE = 8
 BATCH = 4096
+SCORED_AT_ONCE = 256
 COUNTED_WORDS = 200_000
 
 
@@ -61,25 +68,77 @@ def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Classes:
-    """Frequent words with their counts, and the class of every word."""
+    """Frequent words, the most frequent first, and the class of every word.
+
+    ``own`` words are classes of their own. Of each other class, ``discount`` is
+    taken from every count, ``unseen`` is the mass of words not seen in training, and ``mass`` that of all its words.
+    """
 
     words: dict[bytes, int]
     counts: np.ndarray
     own: int
     endings: dict[bytes, int]
+    discount: np.ndarray
+    unseen: np.ndarray
+    mass: np.ndarray
+
+    def __post_init__(self) -> None:
+        last = self.number - 1
+        by_ending = [self.endings.get(w[-2:], last) for w in list(self.words)[self.own :]]
+        #: The class of each frequent word.
+        self.of_frequent = np.array([*range(self.own), *by_ending], np.int64)
+        rest = self.of_frequent[self.own :] - self.own
+        #: The logarithm of each frequent word's share of its class.
+        self.shares = np.concatenate([np.zeros(self.own), np.log10((self.counts[self.own :] - self.discount[rest]) / self.mass[rest])])
 
     @property
     def number(self) -> int:
         return self.own + len(self.endings) + 1
 
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each word, and its place among the frequent words or -1."""
-        places = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
-        classes = places.copy()
-        rest = np.flatnonzero((places < 0) | (places >= self.own))
-        last = self.number - 1
-        classes[rest] = [self.endings.get(words[i][-2:], last) for i in rest.tolist()]
-        return classes, places
+    def places(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The place of each word among the frequent ones, and the text's other words.
+
+        The place of another word is negative. It holds the word's number in the text and its class.
+        """
+        found = list(map(self.words.get, words))
+        others: dict[bytes, int] = {}
+        for i, place in enumerate(found):
+            if place is None:
+                word = words[i]
+                if word not in others:
+                    others[word] = -1 - (len(others) * self.number + self.endings.get(word[-2:], self.number - 1))
+                found[i] = others[word]
+        return np.array(found, "<i8"), list(others)
+
+    def of(self, places: np.ndarray) -> np.ndarray:
+        """The class of each word, by its place."""
+        classes = (-1 - places) % self.number
+        often = np.flatnonzero(places >= 0)
+        classes[often] = self.of_frequent[places[often]]
+        return classes
+
+
+def ending(word: Column) -> Column:
+    """The last two bytes of a word."""
+    return F.substring(word, F.greatest(F.lit(1), F.octet_length(word) - 1), F.lit(2))
+
+
+def frequent_words(vocabulary: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """At most ``most`` words with their counts: all that occur more often than some limit, the most frequent first.
+
+    The limit comes from how many words there are of each size of count, so only these words reach the driver.
+    """
+    step = F.floor(F.log2("count") * 16).cast("int")
+    room, limit = most, None
+    for row in vocabulary.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # a few hundred steps at most
+        room -= row["count"]
+        if room < 0:
+            break
+        limit = row.step
+    if limit is None:
+        return []
+    found = vocabulary.where(step >= limit).select("word", "count").collect()
+    return sorted(((bytes(r.word), r["count"]) for r in found), key=lambda x: (-x[1], x[0]))
 
 
 def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 256, endings: int = 120) -> Classes:
@@ -89,14 +148,25 @@ def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 25
     their own. Both grow with the cube root of the vocabulary, from 262,144 words on by default.
     """
     growth = max(1.0, (vocabulary.count() / 2**18) ** (1 / 3))
-    own, endings = round(own * growth), round(endings * growth)
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(frequent).collect()
-    ending = F.expr("substring(word, greatest(1, octet_length(word) - 1), 2)")
-    ends = vocabulary.groupBy(ending.alias("e")).agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "e").limit(endings).collect()
-    own = min(own, len(top))
+    top = frequent_words(vocabulary, frequent)
+    own, endings = min(round(own * growth), len(top)), round(endings * growth)
+    once = lambda n: F.count(F.when(F.col("count") == n, 1))
+    ends = vocabulary.groupBy(ending(F.col("word")).alias("e")).agg(
+        F.sum("count").alias("n"), F.count("*").alias("types"), once(1).alias("n1"), once(2).alias("n2")
+    )
+    chosen = ends.orderBy(F.desc("n"), "e").limit(endings).collect()
+    columns = ("n", "types", "n1", "n2")
+    every = ends.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns)).first()
+    held = np.array([[r[c] for c in columns] for r in chosen], float).reshape(-1, 4)
+    held = np.concatenate([held, [[every[c] for c in columns] - held.sum(0)]])
+    places = {bytes(r.e): i for i, r in enumerate(chosen)}
+    for word, count in top[:own]:  # words with a class of their own leave that of their ending
+        held[places.get(word[-2:], len(chosen))] -= (count, 1, count == 1, count == 2)
+    n, types, n1, n2 = held.T
+    discount = (n1 + 0.5) / (n1 + 2 * n2 + 1)
     return Classes(
-        {bytes(r.word): i for i, r in enumerate(top)}, np.array([r["count"] for r in top], float), own,
-        {bytes(r.e): own + i for i, r in enumerate(ends)},
+        {w: i for i, (w, _) in enumerate(top)}, np.array([c for _, c in top], float), own,
+        {e: own + i for e, i in places.items()}, discount, discount * types + 1, n + 1,
     )
 
 
@@ -122,10 +192,10 @@ class LogBilinear:
         self.before, self.after, self.near = before.reshape(-1, SIZE), after.reshape(-1, SIZE), near.reshape(-1, SIZE)
 
     @staticmethod
-    def contexts(classes: np.ndarray, number: int) -> np.ndarray:
-        """The classes before each token, nearest first; ``number`` stands for the start of the text."""
-        padded = np.concatenate([np.full(CONTEXT, number), classes])
-        return np.stack([padded[CONTEXT - i : len(padded) - i] for i in range(1, CONTEXT + 1)], 1)
+    def contexts(classes: np.ndarray, sizes: np.ndarray, number: int) -> np.ndarray:
+        """The classes before each token of texts of these sizes, nearest first; ``number`` stands for the start of a text."""
+        within = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return np.stack([np.where(within >= i, np.roll(classes, i), number) for i in range(1, CONTEXT + 1)], 1)
 
     def train(self, contexts: np.ndarray, classes: np.ndarray, noise: np.ndarray, rate: float, rng: np.random.Generator) -> None:
         """One step of noise-contrastive estimation: tell each token from words drawn by frequency alone.
@@ -148,37 +218,49 @@ class LogBilinear:
         self.steepness += slope**2
         self.weights += rate * slope / np.sqrt(self.steepness)
 
-    def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
-        """The natural log probability of each class after those before it, normalised over all classes."""
-        out = np.empty(len(classes), np.float32)
-        contexts = self.contexts(classes, self.number)
-        for i in range(0, len(classes), BATCH):
-            some = slice(i, i + BATCH)
-            state = (self.before[contexts[some]] * self.near).sum(1)
-            scores = state @ self.after.T + self.bias
-            own = scores[np.arange(len(scores)), classes[some]]
+    def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, unseen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The natural log probability of each class after those before it, normalised over all classes, and that of an unseen word.
+
+        ``unseen`` is the part of each class that is left to unseen words.
+        """
+        out = np.empty((2, len(classes)), np.float32)
+        contexts, after = self.contexts(classes, sizes, self.number), np.ascontiguousarray(self.after.T)
+        parts = np.stack([np.ones(self.number), unseen], 1).astype(np.float32)
+        for i in range(0, len(classes), SCORED_AT_ONCE):
+            some = slice(i, i + SCORED_AT_ONCE)
+            scores = (self.before[contexts[some]] * self.near).sum(1) @ after
+            scores += self.bias
             most = scores.max(1)
             scores -= most[:, None]
-            out[some] = own - most - np.log(np.exp(scores, out=scores).sum(1))
-        return out
+            out[0, some] = scores[np.arange(len(scores)), classes[some]]
+            whole, left = np.log(np.exp(scores, out=scores) @ parts + 1e-30).T
+            out[0, some] -= whole
+            out[1, some] = left - whole
+        return out[0], out[1]
+
+
+def _unpacked(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all words of a batch of texts, and the number of words of each text."""
+    texts = places.to_pylist()
+    return np.frombuffer(b"".join(texts), "<i8"), np.array([len(t) // 8 for t in texts], np.int64)
 
 
-def examples(texts: pa.Array, classes: Classes, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def examples(places: pa.Array, classes: Classes, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every token's context and class once, 50 texts mixed at a time."""
-    for begin in range(0, len(texts), 50):
-        found = [classes.of(tokens(t))[0] for t in texts[begin : begin + 50].to_pylist()]
-        contexts = np.concatenate([LogBilinear.contexts(c, classes.number) for c in found])
-        targets = np.concatenate(found)
+    for begin in range(0, len(places), 50):
+        words, sizes = _unpacked(places[begin : begin + 50])
+        targets = classes.of(words)
+        contexts = LogBilinear.contexts(targets, sizes, classes.number)
         order = rng.permutation(len(targets))
         for i in range(0, len(order), BATCH):
             some = order[i : i + BATCH]
             yield contexts[some], targets[some]
 
 
-def train(texts: DataFrame, classes: Classes, noise: np.ndarray, text: str = "text", rate: float = 0.1) -> LogBilinear:
+def train(texts: DataFrame, classes: Classes, noise: np.ndarray, rate: float = 0.1) -> LogBilinear:
     """Train a copy of the model on each partition and average the weights, by how many tokens each has seen.
 
-    Every token of every text is predicted once.
+    ``texts`` has the ``places`` of their words. Every token of every text is predicted once.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,74 +275,85 @@ def train(texts: DataFrame, classes: Classes, noise: np.ndarray, text: str = "te
 
     start = LogBilinear(classes.number).weights.copy()
     start[-classes.number :] = np.log(noise + 1e-9)
-    parts = texts.select(text).mapInArrow(fit, "i bigint, w double, n double")
+    parts = texts.select("places").mapInArrow(fit, "i bigint, w double, n double")
     weights = start.copy()
     for row in parts.groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w")).collect():  # one row a weight
         weights[row.i] = row.w
     return LogBilinear(classes.number, weights)
 
 
-def score(docs: DataFrame, learn_from: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def numbered(docs: DataFrame, classes: Classes, text: str = "text") -> DataFrame:
+    """Texts as ``places`` of their words, with their other columns and the ``rare`` words, those that aren't frequent."""
+
+    @F.arrow_udf("struct<places:binary,rare:array<binary>>")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [classes.places(tokens(t.as_py())) for t in texts]
+            columns = [pa.array([p.tobytes() for p, _ in found], pa.binary()), pa.array([r for _, r in found], pa.list_(pa.binary()))]
+            yield pa.StructArray.from_arrays(columns, ["places", "rare"])
+
+    return docs.withColumn("found", number(F.col(text))).drop(text).select("*", "found.*").drop("found")
+
+
+def score(docs: DataFrame, learns: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
+    The model learns from the documents for which ``learns`` is true.
     ``base_score`` is the log10 probability by word counts alone, ``score`` that by the model.
     """
-    vocabulary = materialize(word_counts(learn_from, text))
+    spark = docs.sparkSession
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
+    vocabulary = materialize(word_counts(docs.where("learns")))
     size = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     classes = choose_classes(vocabulary)
-    mass = _class_masses(vocabulary, classes)
-    noise = mass / mass.sum()
-    model = train(learn_from, classes, noise, text)
-    log_mass = np.log10(mass + 1)
+    path = work_path(spark, "numbered-texts")
+    numbered(docs.withColumn("row", F.monotonically_increasing_id()), classes).write.parquet(path)
+    rows = spark.read.parquet(path)
+    mass = np.concatenate([classes.counts[: classes.own], classes.mass])
+    model = train(rows.where("learns"), classes, mass / mass.sum())
     log_counts = np.log10(classes.counts + 1)
+    unseen = np.concatenate([np.zeros(classes.own), classes.unseen / classes.mass])
 
-    @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,counted:double,classed:double,rare:array<struct<word:binary,n:bigint>>>")
+    @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,counted:double,scored:double,times:array<bigint>,gains:array<double>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = []
-            for t in texts:
-                words = tokens(t.as_py())
-                found, places = classes.of(words)
-                frequent = places >= 0
-                rare = Counter(words[i] for i in np.flatnonzero(~frequent).tolist())
-                rows.append({
-                    "n_tokens": len(words),
-                    "n_frequent": int(frequent.sum()),
-                    "counted": float(log_counts[places[frequent]].sum()),
-                    "classed": float(model.log_probabilities(found).sum(dtype=float) / np.log(10) - log_mass[found].sum()),
-                    "rare": [{"word": w, "n": n} for w, n in rare.items()],
-                })
-            yield pa.array(rows, scored_type)
-
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
-    scored_type = pa.struct([("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("counted", pa.float64()), ("classed", pa.float64()), ("rare", rare_type)])
-    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), scored(F.col(text)).alias("s"))
-    rows = materialize(rows.select("id", "row", "s.*"))
-    rare = rows.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(vocabulary, "word")
-    more = rare.groupBy("row").agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rarely"))
-    both = rows.drop("rare").join(more, "row", "left").na.fill(0, ["n_rare", "rarely"])
-    known = F.col("counted") + F.col("rarely")
+        for batch in batches:
+            words, sizes = _unpacked(batch)
+            often = words >= 0
+            known, new = (x / np.log(10) for x in model.log_probabilities(classes.of(words), sizes, unseen))
+            share, count = new.astype(float), np.zeros(len(words))
+            share[often], count[often] = known[often] + classes.shares[words[often]], log_counts[words[often]]
+            begins = np.cumsum(sizes) - sizes  # no text is without a token
+            sums = [sizes, *(np.add.reduceat(x, begins) if len(begins) else x for x in (often.astype(np.int64), count, share))]
+            # Rare words count as unseen here; gains say how much likelier their class is.
+            of, rare = np.repeat(np.arange(len(sizes)), sizes)[~often], (-1 - words[~often]) // classes.number
+            ends = np.zeros(len(sizes) + 1, np.int64)
+            np.maximum.at(ends, of + 1, rare + 1)
+            ends = np.cumsum(ends)
+            at = ends[of] + rare
+            times, gains = np.bincount(at, minlength=ends[-1]), np.bincount(at, (known - new)[~often], ends[-1])
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (times, gains.astype(float))]
+            yield pa.StructArray.from_arrays([*map(pa.array, sums), *lists], ["n_tokens", "n_frequent", "counted", "scored", "times", "gains"])
+
+    # Rare words that were seen get their share of their class.
+    ends = spark.createDataFrame(
+        [(bytearray(e), float(classes.discount[i - classes.own]), float(classes.mass[i - classes.own])) for e, i in classes.endings.items()],
+        "e binary, discount double, mass double",
+    )
+    discount, mass = (F.coalesce(name, F.lit(float(values[-1]))) for name, values in (("discount", classes.discount), ("mass", classes.mass)))
+    counts = vocabulary.join(F.broadcast(ends), ending(F.col("word")) == F.col("e"), "left").select(
+        "word", F.log10(F.col("count") + 1).alias("counted"), F.log10((F.col("count") - discount) / mass).alias("share")
+    )
+    rows = materialize(rows.select("id", "row", "rare", scored("places").alias("s")).select("id", "row", "rare", "s.*"))
+    each = F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("n"), F.col("gains").alias("gain")))
+    more = rows.select("row", each).join(counts.withColumnRenamed("counted", "log_count"), "word").groupBy("row").agg(
+        F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.col("log_count")).alias("rarely"), F.sum(F.col("gain") + F.col("n") * F.col("share")).alias("gained")
+    )
+    both = rows.drop("rare", "times", "gains").join(more, "row", "left").na.fill(0, ["n_rare", "rarely", "gained"])
     return both.select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
         F.lit(size.n).cast("bigint").alias("train_tokens"),
-        (known - F.col("n_tokens") * float(np.log10(size.n + size.v + 1))).alias("base_score"),
-        (known + F.col("classed")).alias("score"),
+        (F.col("counted") + F.col("rarely") - F.col("n_tokens") * float(np.log10(size.n + size.v + 1))).alias("base_score"),
+        (F.col("scored") + F.col("gained")).alias("score"),
     )
-
-
-def _class_masses(vocabulary: DataFrame, classes: Classes) -> np.ndarray:
-    """The sum of all words' counts plus one, by class."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(classes.number)
-        for batch in batches:
-            found, _ = classes.of(batch.column(0).to_pylist())
-            total += np.bincount(found, batch.column(1).to_numpy() + 1.0, classes.number)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes.number)), pa.array(total)], ["c", "mass"])
-
-    masses = np.full(classes.number, 1e-3)
-    for row in vocabulary.select("word", "count").mapInArrow(add, "c bigint, mass double").groupBy("c").agg(F.sum("mass").alias("m")).collect():
-        masses[row.c] += row.m
-    return masses

@@ -100,7 +100,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learnt from six sevenths of them."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 7) == 2
-    return lm.score(docs, learn_from=docs.where(~held_out)).withColumn("held_out", held_out)
+    return lm.score(docs, learns=~held_out).withColumn("held_out", held_out)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
