@@ -4,13 +4,14 @@ A word's probability is that of its class after the words before it, times its
 share of the class. The most frequent words are classes of their own; the others
 are classed by their ending. The class probabilities come from a log-bilinear
 network trained by noise-contrastive estimation, one copy for each partition of
-the training texts, whose weights are averaged. Scoring normalises over all
-classes by matrix products.
+the training texts, whose weights are averaged. It predicts a group of classes
+first and then the class within it, so scoring normalises over a few dozen
+entries twice, by matrix products, and thousands of classes cost little more than hundreds.
 
 Within a class, words share by their counts in the training texts. Each count
 is lowered by a discount, and what that saves goes to unseen words: how many of
 those to expect follows from the words seen once or twice. All words not seen in
-training count as one, whose probability is the sum of what the classes leave it.
+training count as one, which gets the same part of every class of endings.
 
 Texts are split into words and numbered once, for training and scoring alike.
 The counts of frequent words go to every worker; those of the others are joined,
@@ -18,7 +19,7 @@ so the vocabulary may be of any size.
 
 Defined results: a null text is scored like an empty one, which is an end token
 alone. Rows that share an id are scored each on their own. Without training
-texts there is a single class that holds unseen words only, so scores are 0.
+texts there is a single class that holds the unseen word only, so scores are 0.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ from meterflow.session import materialize, work_path
 END = b""  # no word is empty, so this can stand for the end of a text
 CONTEXT = 3
 SIZE = 16
-NOISE = 8
+GROUP_NOISE = 16
+NOISE = 4
 BATCH = 4096
 SCORED_AT_ONCE = 256
 COUNTED_WORDS = 200_000
@@ -70,8 +72,9 @@ def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 class Classes:
     """Frequent words, the most frequent first, and the class of every word.
 
-    ``own`` words are classes of their own. Of each other class, ``discount`` is
-    taken from every count, ``unseen`` is the mass of words not seen in training, and ``mass`` that of all its words.
+    Classes are numbered in groups of ``group``. The first ``own`` words are classes of their own.
+    The classes of endings begin with a new group, at ``first``. Of each of them, ``discount`` is taken from every
+    count and ``seen`` is what is left of all counts. ``unseen`` is the part of these classes that unseen words get.
     """
 
     words: dict[bytes, int]
@@ -79,21 +82,23 @@ class Classes:
     own: int
     endings: dict[bytes, int]
     discount: np.ndarray
-    unseen: np.ndarray
-    mass: np.ndarray
+    seen: np.ndarray
+    unseen: float
 
     def __post_init__(self) -> None:
-        last = self.number - 1
-        by_ending = [self.endings.get(w[-2:], last) for w in list(self.words)[self.own :]]
+        self.group = int(np.ceil(np.sqrt(self.own + len(self.endings) + 1)))
+        self.first = -(-self.own // self.group) * self.group
+        self.number = self.first - (-(len(self.endings) + 1) // self.group) * self.group
+        by_ending = np.array([self.ending(w) for w in list(self.words)[self.own :]], np.int64)
         #: The class of each frequent word.
-        self.of_frequent = np.array([*range(self.own), *by_ending], np.int64)
-        rest = self.of_frequent[self.own :] - self.own
+        self.of_frequent = np.concatenate([np.arange(self.own), self.first + by_ending])
         #: The logarithm of each frequent word's share of its class.
-        self.shares = np.concatenate([np.zeros(self.own), np.log10((self.counts[self.own :] - self.discount[rest]) / self.mass[rest])])
+        shares = (1 - self.unseen) * (self.counts[self.own :] - self.discount[by_ending]) / self.seen[by_ending]
+        self.shares = np.concatenate([np.zeros(self.own), np.log10(shares)])
 
-    @property
-    def number(self) -> int:
-        return self.own + len(self.endings) + 1
+    def ending(self, word: bytes) -> int:
+        """The number of a word's ending."""
+        return self.endings.get(word[-2:], len(self.endings))
 
     def places(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
         """The place of each word among the frequent ones, and the text's other words.
@@ -106,7 +111,7 @@ class Classes:
             if place is None:
                 word = words[i]
                 if word not in others:
-                    others[word] = -1 - (len(others) * self.number + self.endings.get(word[-2:], self.number - 1))
+                    others[word] = -1 - (len(others) * self.number + self.first + self.ending(word))
                 found[i] = others[word]
         return np.array(found, "<i8"), list(others)
 
@@ -117,6 +122,13 @@ class Classes:
         classes[often] = self.of_frequent[places[often]]
         return classes
 
+    def masses(self) -> np.ndarray:
+        """How often each class occurs, at least a little."""
+        out = np.full(self.number, 1e-3)
+        out[: self.own] += self.counts[: self.own]
+        out[self.first : self.first + len(self.seen)] += self.seen / (1 - self.unseen)
+        return out
+
 
 def ending(word: Column) -> Column:
     """The last two bytes of a word."""
@@ -131,13 +143,10 @@ def frequent_words(vocabulary: DataFrame, most: int) -> list[tuple[bytes, int]]:
     step = F.floor(F.log2("count") * 16).cast("int")
     room, limit = most, None
     for row in vocabulary.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # a few hundred steps at most
-        room -= row["count"]
-        if room < 0:
+        if row["count"] > room:
             break
-        limit = row.step
-    if limit is None:
-        return []
-    found = vocabulary.where(step >= limit).select("word", "count").collect()
+        room, limit = room - row["count"], row.step
+    found = [] if limit is None else vocabulary.where(step >= limit).select("word", "count").collect()
     return sorted(((bytes(r.word), r["count"]) for r in found), key=lambda x: (-x[1], x[0]))
 
 
@@ -164,9 +173,10 @@ def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 25
         held[places.get(word[-2:], len(chosen))] -= (count, 1, count == 1, count == 2)
     n, types, n1, n2 = held.T
     discount = (n1 + 0.5) / (n1 + 2 * n2 + 1)
+    unseen = (discount @ types + 1) / (n.sum() + 1)
     return Classes(
-        {w: i for i, (w, _) in enumerate(top)}, np.array([c for _, c in top], float), own,
-        {e: own + i for e, i in places.items()}, discount, discount * types + 1, n + 1,
+        {w: i for i, (w, _) in enumerate(top)}, np.array([c for _, c in top], float), own, places,
+        discount, np.maximum(n - discount * types, 1e-9), float(min(1, unseen)),
     )
 
 
@@ -177,19 +187,32 @@ def _row_sums(places: np.ndarray, vectors: np.ndarray, number: int) -> np.ndarra
 
 
 class LogBilinear:
-    """Scores of the next class: a weighted sum of the vectors of the classes before it, times its own vector."""
-
-    def __init__(self, number: int, weights: np.ndarray | None = None) -> None:
-        self.number = number
-        rng = np.random.default_rng(1)
+    """Scores of the next group and class: a weighted sum of the vectors of the classes before it, times their own vectors."""
+
+    def __init__(self, number: int, group: int, weights: np.ndarray | None = None) -> None:
+        self.number, self.group, self.groups = number, group, number // group
+        parts = {
+            "before": (number + 1, SIZE), "after": (number, SIZE), "wide": (self.groups, SIZE), "near": (CONTEXT, SIZE),
+            "bias": (number,), "wide_bias": (self.groups,),
+        }
+        sizes = [int(np.prod(shape)) for shape in parts.values()]
         if weights is None:
-            start = [rng.normal(0, 0.1, 2 * number * SIZE + SIZE), np.ones(CONTEXT * SIZE), np.zeros(number)]
-            weights = np.concatenate(start)
+            weights = np.random.default_rng(1).normal(0, 0.1, sum(sizes))
+            weights[sum(sizes[:3]) :] = 0
+            weights[sum(sizes[:3]) : sum(sizes[:4])] = 1
         self.weights = weights.astype(np.float32)
         self.steepness = np.full(len(weights), 1e-8, np.float32)  # of each weight so far, to scale its steps
-        cut = np.cumsum([number * SIZE + SIZE, number * SIZE, CONTEXT * SIZE])
-        before, after, near, self.bias = np.split(self.weights, cut)
-        self.before, self.after, self.near = before.reshape(-1, SIZE), after.reshape(-1, SIZE), near.reshape(-1, SIZE)
+        for (name, shape), part in zip(parts.items(), np.split(self.weights, np.cumsum(sizes)[:-1]), strict=True):
+            setattr(self, name, part.reshape(shape))
+
+    @classmethod
+    def starting(cls, masses: np.ndarray, group: int) -> LogBilinear:
+        """An untrained model that gives every class its own frequency."""
+        model = cls(len(masses), group)
+        by_group = masses.reshape(-1, group)
+        model.wide_bias[:] = np.log(by_group.sum(1) / masses.sum())
+        model.bias[:] = np.log(by_group / by_group.sum(1)[:, None]).ravel()
+        return model
 
     @staticmethod
     def contexts(classes: np.ndarray, sizes: np.ndarray, number: int) -> np.ndarray:
@@ -198,47 +221,63 @@ class LogBilinear:
         return np.stack([np.where(within >= i, np.roll(classes, i), number) for i in range(1, CONTEXT + 1)], 1)
 
     def train(self, contexts: np.ndarray, classes: np.ndarray, noise: np.ndarray, rate: float, rng: np.random.Generator) -> None:
-        """One step of noise-contrastive estimation: tell each token from words drawn by frequency alone.
+        """One step of noise-contrastive estimation: tell each token's group, and its class in the group, from drawn ones.
 
-        The batch shares its noise words, so a step is a few matrix products.
+        Groups are drawn by their frequency, ``noise``; classes of a group are similarly frequent and drawn evenly.
+        The batch shares what is drawn, so a step is a few matrix products.
         """
-        drawn = rng.choice(self.number, NOISE * 8, p=noise)
         vectors = self.before[contexts]
         state = (vectors * self.near).sum(1)
-        log_noise = np.log(noise * NOISE + 1e-12).astype(np.float32)
-        real = 1 / (1 + np.exp(-((state * self.after[classes]).sum(1) + self.bias[classes] - log_noise[classes])))
-        false = 1 / (1 + np.exp(-(state @ self.after[drawn].T + self.bias[drawn] - log_noise[drawn]))) / 8
-        up = (1 - real)[:, None]
-        pull = up * self.after[classes] - false @ self.after[drawn]
-        after = _row_sums(classes, up * state, self.number) - _row_sums(drawn, false.T @ state, self.number)
+        real = lambda score, log_noise: 1 / (1 + np.exp(log_noise - score))
+
+        groups, drawn = classes // self.group, rng.choice(self.groups, GROUP_NOISE, p=noise)
+        log_noise = np.log(noise * GROUP_NOISE).astype(np.float32)
+        up = 1 - real((state * self.wide[groups]).sum(1) + self.wide_bias[groups], log_noise[groups])
+        down = real(state @ self.wide[drawn].T + self.wide_bias[drawn], log_noise[drawn])
+        pull = up[:, None] * self.wide[groups] - down @ self.wide[drawn]
+        wide = _row_sums(groups, up[:, None] * state, self.groups) - _row_sums(drawn, down.T @ state, self.groups)
+        wide_bias = np.bincount(groups, up, self.groups) - np.bincount(drawn, down.sum(0), self.groups)
+
+        log_even, after, bias = np.float32(np.log(NOISE / self.group)), 0, 0
+        for turn, place in enumerate([None, *rng.integers(0, self.group, NOISE)]):
+            found = classes if turn == 0 else groups * self.group + place
+            own = self.after[found]
+            push = (turn == 0) - real((state * own).sum(1) + self.bias[found], log_even)
+            pull += push[:, None] * own
+            after = after + _row_sums(found, push[:, None] * state, self.number)
+            bias = bias + np.bincount(found, push, self.number)
+
         before = _row_sums(contexts.ravel(), pull[:, None, :] * self.near, self.number + 1)
-        bias = np.bincount(classes, up[:, 0], self.number) - np.bincount(drawn, false.sum(0), self.number)
         near = (vectors * pull[:, None, :]).sum(0)
-        slope = np.concatenate([before.ravel(), after.ravel(), near.ravel(), bias]).astype(np.float32) / len(classes)
+        slope = np.concatenate([x.ravel() for x in (before, after, wide, near, bias, wide_bias)]).astype(np.float32) / len(classes)
         self.steepness += slope**2
         self.weights += rate * slope / np.sqrt(self.steepness)
 
-    def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, unseen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The natural log probability of each class after those before it, normalised over all classes, and that of an unseen word.
+    def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+        """The natural log probability of each class after those before it, and that of any class from ``first`` on.
 
-        ``unseen`` is the part of each class that is left to unseen words.
+        Both are normalised over all groups, and the former over all classes of its group. ``first`` begins a group.
         """
         out = np.empty((2, len(classes)), np.float32)
-        contexts, after = self.contexts(classes, sizes, self.number), np.ascontiguousarray(self.after.T)
-        parts = np.stack([np.ones(self.number), unseen], 1).astype(np.float32)
+        contexts, after, bias = self.contexts(classes, sizes, self.number), self.after.reshape(-1, self.group, SIZE), self.bias.reshape(-1, self.group)
         for i in range(0, len(classes), SCORED_AT_ONCE):
             some = slice(i, i + SCORED_AT_ONCE)
-            scores = (self.before[contexts[some]] * self.near).sum(1) @ after
-            scores += self.bias
-            most = scores.max(1)
-            scores -= most[:, None]
-            out[0, some] = scores[np.arange(len(scores)), classes[some]]
-            whole, left = np.log(np.exp(scores, out=scores) @ parts + 1e-30).T
-            out[0, some] -= whole
-            out[1, some] = left - whole
+            state = (self.before[contexts[some]] * self.near).sum(1)
+            groups, within = np.divmod(classes[some], self.group)
+            every = np.arange(len(groups))
+            wide = _log_shares(state @ self.wide.T + self.wide_bias)
+            narrow = _log_shares((after[groups] @ state[:, :, None])[:, :, 0] + bias[groups])
+            out[0, some] = wide[every, groups] + narrow[every, within]
+            out[1, some] = np.log(np.exp(wide[:, first // self.group :]).sum(1))
         return out[0], out[1]
 
 
+def _log_shares(scores: np.ndarray) -> np.ndarray:
+    """Scores less the logarithm of what their exponentials add up to."""
+    scores -= scores.max(1)[:, None]
+    return scores - np.log(np.exp(scores).sum(1))[:, None]
+
+
 def _unpacked(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The places of all words of a batch of texts, and the number of words of each text."""
     texts = places.to_pylist()
@@ -257,14 +296,17 @@ def examples(places: pa.Array, classes: Classes, rng: np.random.Generator) -> It
             yield contexts[some], targets[some]
 
 
-def train(texts: DataFrame, classes: Classes, noise: np.ndarray, rate: float = 0.1) -> LogBilinear:
+def train(texts: DataFrame, classes: Classes, rate: float = 0.1) -> LogBilinear:
     """Train a copy of the model on each partition and average the weights, by how many tokens each has seen.
 
     ``texts`` has the ``places`` of their words. Every token of every text is predicted once.
     """
+    masses = classes.masses()
+    noise = masses.reshape(-1, classes.group).sum(1) / masses.sum()
+    start = LogBilinear.starting(masses, classes.group).weights
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen, rng = LogBilinear(classes.number, start), 0, np.random.default_rng(2)
+        model, seen, rng = LogBilinear(classes.number, classes.group, start.copy()), 0, np.random.default_rng(2)
         for batch in batches:
             for contexts, targets in examples(batch.column(0), classes, rng):
                 model.train(contexts, targets, noise, rate, rng)
@@ -273,13 +315,11 @@ def train(texts: DataFrame, classes: Classes, noise: np.ndarray, rate: float = 0
             place = pa.array(np.arange(len(model.weights)))
             yield pa.RecordBatch.from_arrays([place, pa.array(model.weights.astype(float) * seen), pa.array(np.full(len(place), float(seen)))], ["i", "w", "n"])
 
-    start = LogBilinear(classes.number).weights.copy()
-    start[-classes.number :] = np.log(noise + 1e-9)
     parts = texts.select("places").mapInArrow(fit, "i bigint, w double, n double")
     weights = start.copy()
     for row in parts.groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w")).collect():  # one row a weight
         weights[row.i] = row.w
-    return LogBilinear(classes.number, weights)
+    return LogBilinear(classes.number, classes.group, weights)
 
 
 def numbered(docs: DataFrame, classes: Classes, text: str = "text") -> DataFrame:
@@ -309,17 +349,16 @@ def score(docs: DataFrame, learns: Column, id_col: str = "doc_id", text: str = "
     path = work_path(spark, "numbered-texts")
     numbered(docs.withColumn("row", F.monotonically_increasing_id()), classes).write.parquet(path)
     rows = spark.read.parquet(path)
-    mass = np.concatenate([classes.counts[: classes.own], classes.mass])
-    model = train(rows.where("learns"), classes, mass / mass.sum())
-    log_counts = np.log10(classes.counts + 1)
-    unseen = np.concatenate([np.zeros(classes.own), classes.unseen / classes.mass])
+    model = train(rows.where("learns"), classes)
+    log_counts, log_unseen = np.log10(classes.counts + 1), np.log10(classes.unseen)
 
     @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,counted:double,scored:double,times:array<bigint>,gains:array<double>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             words, sizes = _unpacked(batch)
             often = words >= 0
-            known, new = (x / np.log(10) for x in model.log_probabilities(classes.of(words), sizes, unseen))
+            known, new = (x / np.log(10) for x in model.log_probabilities(classes.of(words), sizes, classes.first))
+            new = new + log_unseen
             share, count = new.astype(float), np.zeros(len(words))
             share[often], count[often] = known[often] + classes.shares[words[often]], log_counts[words[often]]
             begins = np.cumsum(sizes) - sizes  # no text is without a token
@@ -336,12 +375,11 @@ def score(docs: DataFrame, learns: Column, id_col: str = "doc_id", text: str = "
 
     # Rare words that were seen get their share of their class.
     ends = spark.createDataFrame(
-        [(bytearray(e), float(classes.discount[i - classes.own]), float(classes.mass[i - classes.own])) for e, i in classes.endings.items()],
-        "e binary, discount double, mass double",
+        [(bytearray(e), float(classes.discount[i]), float(classes.seen[i])) for e, i in classes.endings.items()], "e binary, discount double, seen double"
     )
-    discount, mass = (F.coalesce(name, F.lit(float(values[-1]))) for name, values in (("discount", classes.discount), ("mass", classes.mass)))
+    discount, seen = (F.coalesce(name, F.lit(float(values[-1]))) for name, values in (("discount", classes.discount), ("seen", classes.seen)))
     counts = vocabulary.join(F.broadcast(ends), ending(F.col("word")) == F.col("e"), "left").select(
-        "word", F.log10(F.col("count") + 1).alias("counted"), F.log10((F.col("count") - discount) / mass).alias("share")
+        "word", F.log10(F.col("count") + 1).alias("counted"), F.log10((F.col("count") - discount) / seen * (1 - classes.unseen)).alias("share")
     )
     rows = materialize(rows.select("id", "row", "rare", scored("places").alias("s")).select("id", "row", "rare", "s.*"))
     each = F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("n"), F.col("gains").alias("gain")))
