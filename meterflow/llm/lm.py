@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,10 @@ from meterflow.session import materialize, work_path
 END = b""  # no word is empty, so this can stand for the end of a text
 CONTEXT = 3
 SIZE = 16
-GROUP_NOISE = 16
+GROUP_NOISE = 8
 NOISE = 4
 BATCH = 4096
-SCORED_AT_ONCE = 256
+SCORED_AT_ONCE = 16384
 COUNTED_WORDS = 200_000
 
 
@@ -126,7 +127,7 @@ class Classes:
         """How often each class occurs, at least a little."""
         out = np.full(self.number, 1e-3)
         out[: self.own] += self.counts[: self.own]
-        out[self.first : self.first + len(self.seen)] += self.seen / (1 - self.unseen)
+        out[self.first : self.first + len(self.seen)] += self.seen / max(1 - self.unseen, 1e-9)
         return out
 
 
@@ -160,9 +161,9 @@ def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 25
     top = frequent_words(vocabulary, frequent)
     own, endings = min(round(own * growth), len(top)), round(endings * growth)
     once = lambda n: F.count(F.when(F.col("count") == n, 1))
-    ends = vocabulary.groupBy(ending(F.col("word")).alias("e")).agg(
+    ends = materialize(vocabulary.groupBy(ending(F.col("word")).alias("e")).agg(
         F.sum("count").alias("n"), F.count("*").alias("types"), once(1).alias("n1"), once(2).alias("n2")
-    )
+    ))
     chosen = ends.orderBy(F.desc("n"), "e").limit(endings).collect()
     columns = ("n", "types", "n1", "n2")
     every = ends.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns)).first()
@@ -180,12 +181,6 @@ def choose_classes(vocabulary: DataFrame, frequent: int = 100_000, own: int = 25
     )
 
 
-def _row_sums(places: np.ndarray, vectors: np.ndarray, number: int) -> np.ndarray:
-    """The sum of the vectors at each place below ``number``."""
-    cells = places[:, None] * SIZE + np.arange(SIZE)
-    return np.bincount(cells.ravel(), vectors.ravel(), number * SIZE).reshape(number, SIZE)
-
-
 class LogBilinear:
     """Scores of the next group and class: a weighted sum of the vectors of the classes before it, times their own vectors."""
 
@@ -226,29 +221,41 @@ class LogBilinear:
         Groups are drawn by their frequency, ``noise``; classes of a group are similarly frequent and drawn evenly.
         The batch shares what is drawn, so a step is a few matrix products.
         """
+        order = classes.astype(np.int32 if self.number > 2**15 else np.int16).argsort(kind="stable")  # small numbers sort faster
+        contexts, classes = contexts[order], classes[order]
+        groups = classes // self.group
         vectors = self.before[contexts]
-        state = (vectors * self.near).sum(1)
+        state = np.einsum("nci,ci->ni", vectors, self.near)
         real = lambda score, log_noise: 1 / (1 + np.exp(log_noise - score))
 
-        groups, drawn = classes // self.group, rng.choice(self.groups, GROUP_NOISE, p=noise)
+        drawn = rng.choice(self.groups, GROUP_NOISE, p=noise)
         log_noise = np.log(noise * GROUP_NOISE).astype(np.float32)
-        up = 1 - real((state * self.wide[groups]).sum(1) + self.wide_bias[groups], log_noise[groups])
+        up = 1 - real(np.einsum("ni,ni->n", state, self.wide[groups]) + self.wide_bias[groups], log_noise[groups])
         down = real(state @ self.wide[drawn].T + self.wide_bias[drawn], log_noise[drawn])
         pull = up[:, None] * self.wide[groups] - down @ self.wide[drawn]
-        wide = _row_sums(groups, up[:, None] * state, self.groups) - _row_sums(drawn, down.T @ state, self.groups)
-        wide_bias = np.bincount(groups, up, self.groups) - np.bincount(drawn, down.sum(0), self.groups)
-
-        log_even, after, bias = np.float32(np.log(NOISE / self.group)), 0, 0
+        wide, wide_bias = np.zeros_like(self.wide), np.zeros_like(self.wide_bias)
+        of_group, of_class = (np.flatnonzero(np.diff(x, prepend=-1)) for x in (groups, classes))
+        wide[groups[of_group]] = np.add.reduceat(up[:, None] * state, of_group)
+        wide_bias[groups[of_group]] = np.add.reduceat(up, of_group)
+        np.subtract.at(wide, drawn, down.T @ state)
+        np.subtract.at(wide_bias, drawn, down.sum(0))
+
+        log_even, after, bias = np.float32(np.log(NOISE / self.group)), np.zeros_like(self.after), np.zeros_like(self.bias)
         for turn, place in enumerate([None, *rng.integers(0, self.group, NOISE)]):
             found = classes if turn == 0 else groups * self.group + place
             own = self.after[found]
-            push = (turn == 0) - real((state * own).sum(1) + self.bias[found], log_even)
+            push = (turn == 0) - real(np.einsum("ni,ni->n", state, own) + self.bias[found], log_even)
             pull += push[:, None] * own
-            after = after + _row_sums(found, push[:, None] * state, self.number)
-            bias = bias + np.bincount(found, push, self.number)
-
-        before = _row_sums(contexts.ravel(), pull[:, None, :] * self.near, self.number + 1)
-        near = (vectors * pull[:, None, :]).sum(0)
+            begins = of_class if turn == 0 else of_group
+            after[found[begins]] += np.add.reduceat(push[:, None] * state, begins)
+            bias[found[begins]] += np.add.reduceat(push, begins)
+
+        columns = np.ascontiguousarray(pull.T, float)
+        before = sum(
+            np.stack([np.bincount(place, column, self.number + 1) for column in columns], 1) * near
+            for place, near in zip(np.ascontiguousarray(contexts.T), self.near, strict=True)
+        )
+        near = np.einsum("nci,ni->ci", vectors, pull)
         slope = np.concatenate([x.ravel() for x in (before, after, wide, near, bias, wide_bias)]).astype(np.float32) / len(classes)
         self.steepness += slope**2
         self.weights += rate * slope / np.sqrt(self.steepness)
@@ -262,20 +269,28 @@ class LogBilinear:
         contexts, after, bias = self.contexts(classes, sizes, self.number), self.after.reshape(-1, self.group, SIZE), self.bias.reshape(-1, self.group)
         for i in range(0, len(classes), SCORED_AT_ONCE):
             some = slice(i, i + SCORED_AT_ONCE)
-            state = (self.before[contexts[some]] * self.near).sum(1)
+            state = np.einsum("nci,ci->ni", self.before[contexts[some]], self.near)
             groups, within = np.divmod(classes[some], self.group)
-            every = np.arange(len(groups))
-            wide = _log_shares(state @ self.wide.T + self.wide_bias)
-            narrow = _log_shares((after[groups] @ state[:, :, None])[:, :, 0] + bias[groups])
-            out[0, some] = wide[every, groups] + narrow[every, within]
-            out[1, some] = np.log(np.exp(wide[:, first // self.group :]).sum(1))
+            own, every = _exponentials(state @ self.wide.T + self.wide_bias, groups)
+            whole = every.sum(1)
+            known = own - np.log(whole)
+            out[1, some] = np.log(every[:, first // self.group :].sum(1) / whole)
+            # Tokens of one group are compared with its classes together.
+            order = groups.argsort(kind="stable")
+            cuts = np.flatnonzero(np.diff(groups[order], prepend=-1, append=-1))
+            for begin, end in pairwise(cuts.tolist()):
+                rows = order[begin:end]
+                group = groups[rows[0]]
+                own, every = _exponentials(state[rows] @ after[group].T + bias[group], within[rows])
+                known[rows] += own - np.log(every.sum(1))
+            out[0, some] = known
         return out[0], out[1]
 
 
-def _log_shares(scores: np.ndarray) -> np.ndarray:
-    """Scores less the logarithm of what their exponentials add up to."""
-    scores -= scores.max(1)[:, None]
-    return scores - np.log(np.exp(scores).sum(1))[:, None]
+def _exponentials(scores: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's score at its ``own`` place, and the exponentials of all scores, which replace them."""
+    np.minimum(scores, 80, out=scores)  # the exponentials of larger ones don't fit a 32-bit float
+    return scores[np.arange(len(scores)), own], np.exp(scores, out=scores)
 
 
 def _unpacked(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
