@@ -39,7 +39,7 @@ from meterflow.session import materialize, work_path
 END = b""  # no word is empty, so this can stand for the end of a text
 CONTEXT = 3
 SIZE = 16
-GROUP_NOISE = 8
+GROUP_NOISE = 16
 NOISE = 4
 BATCH = 4096
 SCORED_AT_ONCE = 16384
