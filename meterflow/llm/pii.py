@@ -1,14 +1,16 @@
 """Pseudonyms for personal data that keep its format.
 
-Emails, phone and card numbers, bank accounts, addresses, dates and secrets
-are found by pattern and, where they have one, by their check digit or range.
+Emails, phone and card numbers, bank accounts, network addresses, dates, passwords,
+tokens and private keys are found by pattern and, where they have one, by their check digit or range.
 Each value is replaced by another of the same format: its number within the
 format goes through a keyed Feistel permutation. Equal values therefore stay
 equal in every document, different ones stay different, and only the holder of
 the key can reverse it.
 
+Long secrets are permuted block by block, from their first to their last character.
+
 Defined results: a null text stays null, and a text without personal data is
-unchanged. Digits that fail validation, such as version numbers, are left alone.
+unchanged. Repeated rows get equal pseudonyms. An empty table gives no rows. Digits that fail validation, such as version numbers, are left alone.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+BLOCK = 200
 DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 
 
@@ -47,7 +51,10 @@ def permuted(value: int, size: int, key: bytes, kind: str) -> int:
 
 
 def spelled(text: str, key: bytes, kind: str, alphabet: str = "") -> str:
-    """Permute a string among those with the same kinds of characters in the same places."""
+    """Permute a string among those with the same kinds of characters in the same places; long ones in blocks."""
+    if len(text) > BLOCK:
+        blocks = [text[i : i + BLOCK] for i in range(0, len(text), BLOCK)]
+        return "".join(spelled(b, key, f"{kind}/{i}" if i else kind, alphabet) for i, b in enumerate(blocks))
     sets = [alphabet if c in alphabet else next((s for s in (DIGITS, LOWER, UPPER) if c in s), c) for c in text]
     value, size = 0, 1
     for c, chars in zip(text, sets, strict=True):
@@ -136,19 +143,51 @@ def _date(m: re.Match[str], key: bytes) -> str | None:
     return f"{new:%Y-%m-%d}" if m["year"] else f"{new:%d.%m.%Y}"
 
 
-def _secret(m: re.Match[str], key: bytes) -> str:
-    value = m["secret"]
+def _secret(m: re.Match[str], key: bytes) -> str | None:
+    name = next(n for n in ("key", "double", "single", "plain") if m[n])
+    value = m[name] if name != "plain" else m[name].rstrip(".,;:)]}")  # signs of the sentence around it
+    if len(value) < (6 if re.search(r"\d", value) else 8) or "://" in value:
+        return None
     alphabet = HEX if set(value) <= set(HEX) else ""
-    at = m.start("secret") - m.start()
+    at = m.start(name) - m.start()
     return m[0][:at] + spelled(value, key, "secret", alphabet) + m[0][at + len(value) :]
 
 
+def _web_token(m: re.Match[str], key: bytes) -> str:
+    return "eyJ" + spelled(m[0][3:], key, "web token")
+
+
+def _private_key(m: re.Match[str], key: bytes) -> str:
+    at = m.start("body") - m.start()
+    return m[0][:at] + spelled(m["body"], key, "private key")
+
+
+def _long_address(m: re.Match[str], key: bytes) -> str | None:
+    try:
+        address = IPv6Address(m[0])
+    except ValueError:
+        return None
+    if len(re.findall(r"[^:]+", m[0])) < 3 or not re.search(r"\d", m[0]) or address.is_loopback:
+        return None
+    return spelled(m[0].lower(), key, "long address", HEX)
+
+
 # What to look for, in order: an earlier kind wins where two begin at the same place.
 KINDS: dict[str, tuple[str, Callable[[re.Match[str], bytes], str | None]]] = {
     "email": (r"(?P<user>[\w.+-]{1,64})@(?P<host>[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24})\b", _email),
-    "secret": (r"""\b(?:(?i:password|passwd|pwd|token|secret|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?|AKIA)(?P<secret>[A-Za-z0-9_/+-]{8,200})""", _secret),
+    "private key": (
+        r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?P<body>(?:\s{0,2}[A-Za-z0-9+/=]{16,})+(?:\s{0,2}[A-Za-z0-9+/=]{1,15}(?=\s{0,2}-----END))?)",
+        _private_key,
+    ),
+    "web token": (r"\beyJ[\w-]{8,}(?:\.[\w-]+){1,4}", _web_token),
+    "secret": (
+        r"""(?:(?i:password|passwd|pwd|token|secret|(?:api|access|private)[_-]?key)(?:[_-]\w{1,30})?["']?\s{0,3}[=:]\s{0,3}"""
+        r"""(?:"(?P<double>[^"\n]{6,})"|'(?P<single>[^'\n]{6,})'|["']?(?P<plain>[^\s"'`<>&]{6,}))|\bAKIA(?P<key>[A-Z0-9]{8,}))""",
+        _secret,
+    ),
     "account": (r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
+    "long address": (r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", _long_address),
     "date": (
         r"(?<!\d)(?:(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)|(?P<day2>\d\d)\.(?P<month2>\d\d)\.(?P<year2>\d{4}))(?!\d)",
         _date,
@@ -158,7 +197,7 @@ KINDS: dict[str, tuple[str, Callable[[re.Match[str], bytes], str | None]]] = {
     "phone": (r"(?:\+\d{1,3}[ .-]?|(?<![\w+]))(?P<national>\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|(?<=\d[ .-])\d{1,4}(?:[ .-]\d{2,8}){1,3})(?!\d)", _phone),
 }
 FINDERS = [(name, re.compile(pattern), replace) for name, (pattern, replace) in KINDS.items()]
-LIKELY = re.compile(r"[0-9@=:]|AKIA")  # every kind needs one of these
+LIKELY = re.compile(r"[0-9@=:]|AKIA|eyJ|-----BEGIN")  # every kind needs one of these
 AROUND = 300
 
 
