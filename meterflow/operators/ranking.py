@@ -26,6 +26,6 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
         .drop("_range", "_local", "_offset")
     )

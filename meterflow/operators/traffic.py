@@ -181,7 +181,7 @@ def app_request_share(requests: DataFrame) -> DataFrame:
     per_app = requests.groupBy(F.col("customer_id").alias("app_id")).agg(F.count(F.lit(1)).alias("requests"))
     total = per_app.agg(F.sum("requests")).scalar()
     ranked = global_row_number(per_app, [F.col("requests").desc(), F.col("app_id").asc()], "rank")
-    return ranked.select("app_id", "requests", (F.col("requests") / total).alias("share"), "rank")
+    return ranked.select("app_id", "requests", (F.col("requests") / total).alias("share"), F.col("rank").cast("int").alias("rank"))
 
 
 def request_ops_reconciliation(requests: DataFrame) -> DataFrame:
