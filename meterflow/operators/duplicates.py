@@ -2,14 +2,15 @@
 
 Two rows are equal when all five columns are equal, nested arrays element by
 element, NULL equal to NULL; this is exactly Spark's grouping equality on the
-whole row. Every operator here groups by the whole row first: the map-side
-partial aggregate collapses copies of a row before they are shuffled, so even
-a single request copied millions of times never lands whole in one task.
+whole row. Every operator here groups equal rows first: the map-side partial
+aggregate collapses copies of a row before they are shuffled, so even a single
+request copied millions of times never lands whole in one task. Reports that
+need no contributions afterwards shuffle a digest in place of the nested array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import utc_day
@@ -18,9 +19,22 @@ from meterflow.operators.rules import STRICT
 from meterflow.schema import REQUEST_COLUMNS
 
 
+CONTENT = ("request_id", "server_time", "customer_id", "contrib_digest", "operations")
+
+
+def contrib_digest() -> Column:
+    """32 bytes that are equal for equal contributions only; NULL for NULL.
+
+    JSON with its NULLs written out tells apart all arrays of the declared type.
+    """
+    return F.unhex(F.sha2(F.to_json("contrib", {"ignoreNullFields": "false"}), 256)).alias("contrib_digest")
+
+
 def _tagged(main: DataFrame, late: DataFrame) -> DataFrame:
-    return main.select(*REQUEST_COLUMNS, F.lit(0).alias("is_late")).unionByName(
-        late.select(*REQUEST_COLUMNS, F.lit(1).alias("is_late"))
+    """Both deliveries with ``contrib`` as a digest."""
+    kept = [c for c in CONTENT if c != "contrib_digest"]
+    return main.select(*kept, contrib_digest(), F.lit(0).alias("is_late")).unionByName(
+        late.select(*kept, contrib_digest(), F.lit(1).alias("is_late"))
     )
 
 
@@ -38,7 +52,7 @@ def duplicate_request_ids(main: DataFrame, late: DataFrame) -> DataFrame:
     per_content = (
         _tagged(main, late)
         .where(F.col("request_id").isNotNull())
-        .groupBy(*REQUEST_COLUMNS)
+        .groupBy(*CONTENT)
         .agg(F.count(F.lit(1)).alias("copies"), F.sum("is_late").alias("in_late"))
     )
     per_id = per_content.groupBy("request_id").agg(
@@ -59,7 +73,7 @@ def late_arrivals_report(main: DataFrame, late: DataFrame) -> DataFrame:
     content also occurs in the main log, and whether the main log has any
     content on that day. Two shuffles, each input scanned once, no join.
     """
-    per_content = _tagged(main, late).groupBy(*REQUEST_COLUMNS).agg(
+    per_content = _tagged(main, late).groupBy(*CONTENT).agg(
         F.sum("is_late").alias("late_n"), F.min("is_late").alias("min_late")
     )
     in_main = F.col("min_late") == 0
@@ -92,7 +106,7 @@ def request_retry_report(requests: DataFrame) -> DataFrame:
     ids, strictly billed occurrences and operations.
     """
     m = line_measures(line_array(STRICT))
-    content = F.struct("request_id", "customer_id", "contrib", "operations").alias("content")
+    content = F.struct("request_id", "customer_id", contrib_digest(), "operations").alias("content")
     per_time = (
         requests.where(F.col("request_id").isNotNull())
         .select(content, "server_time", m.alias("m"))
