@@ -7,9 +7,12 @@ such as an insult aimed at a person or a quoted, negated threat. A text's score
 comes from the patterns of its clauses, not from single words.
 
 What is learnt from labelled documents: which words insult, and the weight of
-every pattern. A word is learnt by its shortest start that separates toxic from
-other texts, so that its inflections count too; a start that clean words share
-is lengthened, up to the whole word.
+every pattern. A word is learnt by a start that separates toxic from other
+texts, so that its inflections count too. The start is as long as it can be
+without losing a toxic text, so that "loser" doesn't teach "lose".
+
+A threat weighs much only if it is aimed at somebody: "they will beat the
+record" has a person and a verb of harm, but nobody after the verb.
 
 Defined results: a null or empty text gets the score of a text without any
 matched clause. Without labelled rows of both kinds no insults are known: only
@@ -33,22 +36,34 @@ from pyspark.sql import functions as F
 from meterflow.session import materialize
 
 SHORTEST, LONGEST = 4, 20  # characters in a learnt word start; the blank after a word counts as one
-# English words that start the grammar; those that insult are learnt.
-THREATS = "kill hurt destroy beat shoot stab burn".split()
-INTENT = "will gonna going shall should must".split()
-TARGETS = "you your youre you're u he she they them him her".split()
-NEGATIONS = "not never no isn't aren't don't wasn't nobody without".split()
-REPORTS = "said says wrote called claims claimed quoted alleged".split()
+CHANCE = 8  # a start must be so frequent in toxic texts that chance explains it at most once in e^8 starts
+# Words of the grammar in English, German, Spanish and French; those that insult are learnt.
+INTENT = """will gonna going shall should must i'll we'll he'll she'll they'll
+    werde werden wird sollte voy vamos va van vais allons vont devrait""".split()
+THREATS = """kill murder hurt destroy beat shoot stab burn strangle
+    töten umbringen erschlagen erschießen erstechen verprügeln
+    matar golpear apuñalar estrangular tuer frapper poignarder étrangler""".split()
+AIMED_THREATS = "matarte mataros golpearte apuñalarte estrangularte".split()  # the verb and its target in one word
+TARGETS = "you u him her them sie ihr vous lui usted ustedes".split()  # of a threat only after its verb
+OBJECTS = "dich euch ihn te os".split()  # never the one who acts
+PERSONS = "your youre you're he she they du dir er tú eres tu il elle ils".split()  # only of insults
+NEGATIONS = """not never no isn't aren't don't wasn't won't nobody without
+    nicht kein keine nie niemals niemand ohne nunca jamás nadie sin ne pas jamais personne sans""".split()
+REPORTS = """said says wrote called claims claimed quoted alleged
+    sagte sagt schrieb nannte behauptet dijo dice escribió llamó afirma dit écrit appelé affirme""".split()
 CLAUSE_END = re.compile(r"(?<![.!?;:])[.!?;:]++(?:\s+|$)|\n+")  # each run of signs is read once
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
+STATED = {"insult": 3.0, "insults": 4.0, "insult+target": 4.0, "threat": 0.5, "threat+target": 4.0}
+
+
 @dataclass(frozen=True)
 class Grammar:
     """The words of each tag, the learnt insulting stems, and the weights (log odds) of clause patterns."""
 
     stems: frozenset[str] = frozenset()
-    weights: dict[str, float] = field(default_factory=lambda: {"insult": 3.0, "insults": 4.0, "threat": 3.0, "insult+target": 4.0})
+    weights: dict[str, float] = field(default_factory=lambda: dict(STATED))
     bias: float = -2.0
 
     def weight(self, pattern: str) -> float:
@@ -57,14 +72,21 @@ class Grammar:
 
     def tags(self) -> dict[str, str]:
         """The tag that the transducers read for each stated word."""
-        named = (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("intent", INTENT), ("harm", THREATS))
+        named = (
+            ("report", REPORTS), ("negation", NEGATIONS), ("person", PERSONS), ("target", TARGETS), ("object", OBJECTS),
+            ("intent", INTENT), ("harm", THREATS), ("aimed harm", AIMED_THREATS),
+        )
         return {w: tag for tag, words in named for w in words}
 
 
 # Transducers: state and tag to next state. A missing pair keeps the state.
 INSULT = {("", "insult"): "insult", ("insult", "insult"): "insults"}
-THREAT = {("", "intent"): "meant", ("meant", "harm"): "threat"}
-TARGET = {("", "target"): "target"}
+THREAT = {("", "intent"): "meant", ("meant", "harm"): "threat", ("meant", "aimed harm"): "threat"}
+TARGET = {("", "target"): "target", ("", "object"): "target", ("", "person"): "target"}
+AIM = {
+    ("", "harm"): "verb", ("verb", "target"): "target",
+    ("", "object"): "target", ("verb", "object"): "target", ("", "aimed harm"): "target", ("verb", "aimed harm"): "target",
+}
 NEGATION = {("", "negation"): "negated"}
 REPORT = {("", "report"): "reported"}
 
@@ -74,17 +96,20 @@ def clause_pattern(tags: list[str]) -> str:
 
     Negation counts only before the insult or threat that it denies.
     """
-    insult = threat = target = negation = report = ""
+    insult = threat = target = aim = negation = report = ""
     for tag in tags:
         insult = INSULT.get((insult, tag), insult)
         threat = THREAT.get((threat, tag), threat)
         target = TARGET.get((target, tag), target)
+        aim = AIM.get((aim, tag), aim)
         report = REPORT.get((report, tag), report)
         if not insult and threat != "threat":
             negation = NEGATION.get((negation, tag), negation)
     threat = threat if threat == "threat" else ""
     if not (insult or threat):
         return ""
+    if not insult:
+        target = aim if aim == "target" else ""
     return "+".join(filter(None, (insult, threat, target, negation, report)))
 
 
@@ -127,7 +152,7 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", docs: i
 
     At most about ``docs`` documents are read, chosen by a hash of the text, and
     at most ``stems`` word starts reach the driver. A start counts as insulting if it is
-    many times as frequent in toxic documents as in others, and in one percent of them.
+    many times as frequent in toxic documents as in others, and in too many of them for chance.
     """
     rows = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")
@@ -150,12 +175,22 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", docs: i
         .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
     )
     odds = (F.col("bad") + 0.5) / kinds[True] / ((F.col("good") + 0.5) / kinds[False])
-    top = counts.where(F.col("bad") >= max(5, kinds[True] // 100)).withColumn("odds", odds).where("odds > 20").orderBy(F.desc("bad"), F.length("stem"), "stem").limit(stems)
-    found: set[str] = set()
-    for r in top.collect():  # a start comes before its longer forms, which are in no more documents
-        if not any(r.stem[:n] in found for n in range(1, len(r.stem))):
-            found.add(r.stem)
-    return _weighted(sample, Grammar(stems=frozenset(found)))
+    expected = (F.col("bad") + F.col("good")) * kinds[True] / (kinds[True] + kinds[False])
+    unlikely = F.col("bad") * F.log(F.col("bad") / expected) - F.col("bad") + expected > CHANCE  # Chernoff's bound
+    top = counts.where((F.col("bad") >= 5) & (odds > 20) & unlikely).orderBy(F.desc("bad"), F.length("stem"), "stem").limit(stems)
+    return _weighted(sample, Grammar(stems=frozenset(separating({r.stem: r.bad for r in top.collect()}))))
+
+
+def separating(starts: dict[str, int]) -> set[str]:
+    """The shortest of the given word starts, each lengthened while it stays in as many texts."""
+    longer = {s[:-1]: s for s, n in starts.items() if starts.get(s[:-1]) == n}
+    found = set()
+    for start in starts:
+        if not any(start[:n] in starts for n in range(1, len(start))):
+            while start in longer:
+                start = longer[start]
+            found.add(start)
+    return found
 
 
 def _weighted(sample: DataFrame, grammar: Grammar) -> Grammar:
