@@ -5,9 +5,9 @@ words. The language that explains the text with the fewest phrases, weighed by
 the bits needed to point into its reference, wins. A suffix automaton of each
 reference gives the longest match in time proportional to the match.
 
-Phrases never run across white space, so each word is parsed once per worker
-and its phrase counts are then looked up. Words of more than 64 characters are
-parsed in parts of that length.
+Phrases never run across white space. So a reference holds each different word
+of the labelled text once, each word of a text is parsed once per worker, and
+its phrase counts are then looked up.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0,
 and so is every text if there is nothing to learn from. A tie goes to the
@@ -21,15 +21,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import in_parts
 
 UNKNOWN = "und"
-LONG_WORD = 64
 CACHED_WORDS = 100_000
-WORDS_AT_ONCE = 5_000
+LETTERS_AT_ONCE = 320_000
 
 
 class SuffixAutomaton:
@@ -63,11 +62,11 @@ class SuffixAutomaton:
                 at = link[at]
 
 
-def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400, words: int = 2500) -> dict[str, list[str]]:
-    """The most frequent words of each language in a bounded sample of labelled documents.
+def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400) -> dict[str, list[str]]:
+    """All different words of each language in a bounded sample of labelled documents.
 
-    About ``docs`` different documents a language are used (chosen by a hash of
-    the text), and ``words`` words a language are kept; nothing else reaches the driver.
+    About ``docs`` different documents a language are used, chosen by a hash of
+    the text; only their words reach the driver.
     """
     some = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h")
@@ -75,21 +74,18 @@ def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400,
     share = some.groupBy("lang").agg((docs / F.count_distinct("h") * 1_000_000).alias("share"))
     sample = some.join(F.broadcast(share), "lang").where(F.pmod("h", F.lit(1_000_000)) < F.col("share")).dropDuplicates(["lang", "h"])
     split = F.array_distinct(F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\s]+", "")), r"\s+"))
-    counted = sample.select("lang", F.explode(split).alias("word")).where("word <> ''").groupBy("lang", "word").count()
-    top = counted.withColumn(
-        "n", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ).where(F.col("n") <= words)
+    words = sample.select("lang", F.explode(split).alias("word")).where("word <> ''").distinct()
     found: dict[str, list[str]] = {}
-    for row in top.select("lang", "word").orderBy("lang", "word").collect():
-        found.setdefault(row.lang, []).append(row.word[:LONG_WORD])
+    for row in words.orderBy("lang", "word").collect():
+        found.setdefault(row.lang, []).append(row.word)
     return found
 
 
 class LanguageModel:
     """Phrase counts of words for every language, remembered per worker.
 
-    The automata are laid out as tables of states by letters, so that all new
-    words of a batch are parsed together, one letter of each at a time.
+    The steps of all automata are one sorted table, so that all new words of a
+    batch are parsed together in all languages, one letter of each at a time.
     """
 
     def __init__(self, references: dict[str, Sequence[str]]) -> None:
@@ -98,19 +94,30 @@ class LanguageModel:
         self.bits = np.array([math.log2(len(t) + 1) for t in texts])
         # Codes: 0 is no letter and is passed over, 1 a letter of no reference, 2 the space between words.
         letters = sorted(set("".join(texts)) - {" "})
-        self.codes = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.int16, 0x110000)
-        self.codes[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters), dtype=np.int16)
-        self.tables = [self._table(SuffixAutomaton(t), {" ": 2} | {c: i for i, c in enumerate(letters, 3)}) for t in texts]
+        self.codes = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.int32, 0x110000)
+        self.codes[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters))
+        self.width = 3 + len(letters)
+        codes = {" ": 2} | {c: i for i, c in enumerate(letters, 3)}
+        steps, roots = [np.array([[np.iinfo(np.int64).max, -1]])], []
+        states = 0
+        for text in texts:
+            automaton = SuffixAutomaton(text)
+            found = ((s * self.width + codes[c], after) for s, step in enumerate(automaton.steps) for c, after in step.items())
+            steps.append(np.array(list(found)) + [states * self.width, states])
+            roots.append(states)
+            states += len(automaton.steps)
+        table = np.concatenate(steps)
+        table = table[table[:, 0].argsort()]
+        self.keys, self.after = table[:, 0].copy(), table[:, 1].astype(np.int32)
+        self.roots = np.array(roots, np.int64).reshape(-1, 1)
+        self.starts = self._next(self.roots, np.arange(self.width))
         self._forget()
 
-    @staticmethod
-    def _table(automaton: SuffixAutomaton, codes: dict[str, int]) -> np.ndarray:
-        table = np.full((len(automaton.steps), len(codes) + 2), -1, np.int32)
-        table[:, 0] = np.arange(len(table))
-        for state, steps in enumerate(automaton.steps):
-            for c, after in steps.items():
-                table[state, codes[c]] = after
-        return table
+    def _next(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The state after each letter, or -1 where the match can't go on."""
+        key = states * self.width + codes
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.after[at], -1)
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
@@ -119,34 +126,32 @@ class LanguageModel:
     def parse(self, words: Sequence[str]) -> np.ndarray:
         """Phrases of each word in each language; none for a word without letters."""
         found = np.zeros((len(words), len(self.langs)), np.int32)
-        short = sorted((i for i, w in enumerate(words) if len(w) <= LONG_WORD), key=lambda i: -len(words[i]))
-        for begin in range(0, len(short), WORDS_AT_ONCE):
-            some = short[begin : begin + WORDS_AT_ONCE]
+        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+        while order:
+            n = max(1, LETTERS_AT_ONCE // max(1, len(words[order[0]])))
+            some, order = order[:n], order[n:]
             codes = self.codes[np.array([words[i] for i in some]).view(np.uint32).reshape(len(some), -1)]
             lengths = np.fromiter((len(words[i]) for i in some), np.int64, len(some))
-            for lang, table in enumerate(self.tables):
-                found[some, lang] = self._phrases(table, codes, lengths) * codes.any(1)
-        for i, word in enumerate(words):
-            if len(word) > LONG_WORD:
-                found[i] = self.parse([word[a : a + LONG_WORD] for a in range(0, len(word), LONG_WORD)]).sum(0)
+            found[some] = self._phrases(codes, lengths) * codes.any(1)[:, None]
         return found
 
-    @staticmethod
-    def _phrases(table: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _phrases(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Phrases of each row between two spaces, the longest words first.
 
         A phrase is the longest match from where the one before it ended; a letter of no reference is a phrase.
         """
-        state, count = np.full(len(codes), table[0, 2]), np.zeros(len(codes), np.int32)
+        state = np.repeat(self.starts[:, 2:3], len(codes), 1)
+        count = np.zeros(state.shape, np.int32)
         for at in range(codes.shape[1] + 1):
-            n = len(codes) if at == codes.shape[1] else int((lengths > at).sum())
+            n = len(codes) if at == codes.shape[1] else int(np.searchsorted(-lengths, -at))
             code = np.full(n, 2) if at == codes.shape[1] else codes[:n, at]
-            step, again = table[state[:n], code], table[0, code]
+            here, again = state[:, :n], self.starts[:, code]
+            step = np.where(code == 0, here, self._next(here, code))
             ends = step < 0
-            count[:n] += ends
-            count[:n] += ends & (again < 0) & (state[:n] != 0)
-            state[:n] = np.where(ends, np.maximum(again, 0), step)
-        return count + (state != 0)
+            count[:, :n] += ends
+            count[:, :n] += ends & (again < 0) & (here != self.roots)
+            state[:, :n] = np.where(ends, np.where(again < 0, self.roots, again), step)
+        return (count + (state != self.roots)).T
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text, and how likely it is against the others by the code lengths."""
@@ -170,10 +175,10 @@ class LanguageModel:
 
 def predictions(text: Column, references: dict[str, list[str]]) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for each text."""
+    model = LanguageModel(references)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = LanguageModel(references)
         for texts in batches:
             langs, scores = [], []
             for some in in_parts(texts):
