@@ -102,7 +102,11 @@ def links(fingerprints: DataFrame, radius: int = 4, crowd: int = 1000) -> DataFr
     on they are searched by whole-word balls instead. It bounds a group and
     changes no result.
     """
+    spark = fingerprints.sparkSession
+    # Each fingerprint grows 66-fold below, so the small table is first spread over as many tasks as a large one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
+    distinct = materialize(distinct.repartition(tasks, "fingerprint"))
     half_ball = F.array(*[F.lit(m).cast("bigint") for m in ball(32, (radius // 2 + 1) // 2)])
     halves = F.array(
         F.struct(F.lit(0).alias("half"), F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF)).alias("bits")),
