@@ -62,6 +62,41 @@ class SuffixAutomaton:
                 at = link[at]
 
 
+class StepTable:
+    """Steps of automata by number, in a hash table that is read for many words at once; at most half full."""
+
+    def __init__(self, keys: np.ndarray, after: np.ndarray) -> None:
+        bits = max(4, (2 * len(keys)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.after = np.full(1 << bits, -1), np.full(1 << bits, -1, np.int32)
+        slots = self._slots(keys)
+        while len(keys):
+            free = self.keys[slots] < 0
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.after[slots[placed]] = after[placed]
+            keys, after, slots = keys[~placed], after[~placed], slots[~placed] + 1 & self.last
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def read(self, keys: np.ndarray) -> np.ndarray:
+        """The state after each step, or -1 where there is none."""
+        slots = self._slots(keys)
+        held = self.keys[slots]
+        found = np.where(held == keys, self.after[slots], np.int32(-1))
+        on = np.flatnonzero((held != keys) & (held >= 0))
+        slots = slots[on]
+        while len(on):
+            slots = slots + 1 & self.last
+            held, wanted = self.keys[slots], keys[on]
+            hit = held == wanted
+            found[on[hit]] = self.after[slots[hit]]
+            more = ~hit & (held >= 0)
+            on, slots = on[more], slots[more]
+        return found
+
+
 def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400) -> dict[str, list[str]]:
     """All different words of each language in a bounded sample of labelled documents.
 
@@ -84,7 +119,7 @@ def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400)
 class LanguageModel:
     """Phrase counts of words for every language, remembered per worker.
 
-    The steps of all automata are one sorted table, so that all new words of a
+    The steps of all automata are in one table, so that all new words of a
     batch are parsed together in all languages, one letter of each at a time.
     """
 
@@ -98,26 +133,28 @@ class LanguageModel:
         self.codes[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters))
         self.width = 3 + len(letters)
         codes = {" ": 2} | {c: i for i, c in enumerate(letters, 3)}
-        steps, roots = [np.array([[np.iinfo(np.int64).max, -1]])], []
-        states = 0
+        steps, roots, states = [np.zeros((0, 2), np.int64)], [], 0
         for text in texts:
-            automaton = SuffixAutomaton(text)
-            found = ((s * self.width + codes[c], after) for s, step in enumerate(automaton.steps) for c, after in step.items())
-            steps.append(np.array(list(found)) + [states * self.width, states])
+            found, size = self._steps(text, codes)
+            steps.append(found + [states * self.width, states])
             roots.append(states)
-            states += len(automaton.steps)
+            states += size
         table = np.concatenate(steps)
-        table = table[table[:, 0].argsort()]
-        self.keys, self.after = table[:, 0].copy(), table[:, 1].astype(np.int32)
+        self.table = StepTable(table[:, 0], table[:, 1])
         self.roots = np.array(roots, np.int64).reshape(-1, 1)
         self.starts = self._next(self.roots, np.arange(self.width))
         self._forget()
 
+    def _steps(self, text: str, codes: dict[str, int]) -> tuple[np.ndarray, int]:
+        """Every step of a text's automaton as its number and the state after it, and the number of states."""
+        steps = SuffixAutomaton(text).steps
+        found = ((state * self.width + codes[c], after) for state, step in enumerate(steps) for c, after in step.items())
+        return np.fromiter(found, np.dtype((np.int64, 2))), len(steps)
+
     def _next(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The state after each letter, or -1 where the match can't go on."""
-        key = states * self.width + codes
-        at = np.searchsorted(self.keys, key)
-        return np.where(self.keys[at] == key, self.after[at], -1)
+        keys = states * self.width + codes
+        return self.table.read(keys.ravel()).reshape(keys.shape)
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
