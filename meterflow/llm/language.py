@@ -17,6 +17,7 @@ language first in alphabetical order. Rows without a language are not learnt fro
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -29,38 +30,69 @@ from meterflow.llm.batches import in_parts
 UNKNOWN = "und"
 CACHED_WORDS = 100_000
 LETTERS_AT_ONCE = 320_000
+LOW = 2**32 - 1
 
 
 class SuffixAutomaton:
-    """All substrings of a text, one state per set of substrings that end at the same places."""
-
-    def __init__(self, text: str) -> None:
-        self.steps: list[dict[str, int]] = [{}]
-        longest, link, last = [0], [-1], 0
-        for c in text:
-            new = len(self.steps)
-            self.steps.append({})
+    """All substrings of a text, one state per set of substrings that end at the same places.
+
+    Most states have a single step, which is kept as one number. Only the others
+    have a dictionary, which takes some 200 bytes.
+    """
+
+    def __init__(self, letters: np.ndarray) -> None:
+        """``letters`` are the text's letters as small numbers."""
+        self.single, self.several = array("q", [-1]), {}
+        single, several = self.single, self.several
+        longest, link, last = array("i", [0]), array("i", [-1]), 0
+        for c in letters.tolist():
+            new = len(single)
+            single.append(-1)
             longest.append(longest[last] + 1)
             link.append(0)
             at, last = last, new
-            while at >= 0 and c not in self.steps[at]:
-                self.steps[at][c] = new
+            while at >= 0 and (after := self.step(at, c)) < 0:
+                if at in several:
+                    several[at][c] = new
+                elif single[at] < 0:
+                    single[at] = c << 32 | new
+                else:
+                    several[at] = {single[at] >> 32: single[at] & LOW, c: new}
                 at = link[at]
             if at < 0:
                 continue
-            after = self.steps[at][c]
             if longest[after] == longest[at] + 1:
                 link[new] = after
                 continue
-            twin = len(self.steps)
-            self.steps.append(dict(self.steps[after]))
+            twin = len(single)
+            single.append(single[after])
+            if after in several:
+                several[twin] = several[after].copy()
             longest.append(longest[at] + 1)
             link.append(link[after])
             link[after] = link[new] = twin
-            while at >= 0 and self.steps[at].get(c) == after:
-                self.steps[at][c] = twin
+            while at >= 0 and self.step(at, c) == after:
+                if at in several:
+                    several[at][c] = twin
+                else:
+                    single[at] = c << 32 | twin
                 at = link[at]
 
+    def step(self, state: int, letter: int) -> int:
+        """The state after a letter, or -1."""
+        if state in self.several:
+            return self.several[state].get(letter, -1)
+        only = self.single[state]
+        return only & LOW if only >> 32 == letter else -1
+
+    def table(self) -> np.ndarray:
+        """All steps, one row each: state, letter, next state."""
+        single = np.array(self.single)
+        several = np.fromiter((x for s, steps in self.several.items() for c, after in steps.items() for x in (s, c, after)), np.int64).reshape(-1, 3)
+        single[np.fromiter(self.several, np.int64, len(self.several))] = -1
+        states = np.flatnonzero(single >= 0)
+        return np.concatenate([np.stack([states, single[states] >> 32, single[states] & LOW], 1), several])
+
 
 def reference_words(labelled: DataFrame, text: str, lang: str, docs: int = 400) -> dict[str, list[str]]:
     """All different words of each language in a bounded sample of labelled documents.
@@ -97,18 +129,20 @@ class LanguageModel:
         self.codes = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.int32, 0x110000)
         self.codes[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters))
         self.width = 3 + len(letters)
-        codes = {" ": 2} | {c: i for i, c in enumerate(letters, 3)}
-        steps, roots = [np.array([[np.iinfo(np.int64).max, -1]])], []
-        states = 0
+        known = self.codes.copy()
+        known[ord(" ")] = 2
+        keys, after, roots, states = [np.array([np.iinfo(np.int64).max])], [np.array([-1], np.int32)], [], 0
         for text in texts:
-            automaton = SuffixAutomaton(text)
-            found = ((s * self.width + codes[c], after) for s, step in enumerate(automaton.steps) for c, after in step.items())
-            steps.append(np.array(list(found)) + [states * self.width, states])
+            automaton = SuffixAutomaton(known[np.array([text]).view(np.uint32)])
+            steps = automaton.table()
+            keys.append((steps[:, 0] + states) * self.width + steps[:, 1])
+            after.append((steps[:, 2] + states).astype(np.int32))
             roots.append(states)
-            states += len(automaton.steps)
-        table = np.concatenate(steps)
-        table = table[table[:, 0].argsort()]
-        self.keys, self.after = table[:, 0].copy(), table[:, 1].astype(np.int32)
+            states += len(automaton.single)
+            del automaton, steps
+        self.keys, self.after = np.concatenate(keys), np.concatenate(after)
+        order = self.keys.argsort()
+        self.keys, self.after = self.keys[order], self.after[order]
         self.roots = np.array(roots, np.int64).reshape(-1, 1)
         self.starts = self._next(self.roots, np.arange(self.width))
         self._forget()
