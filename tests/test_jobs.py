@@ -11,9 +11,9 @@ import pytest
 from compare import assert_same_rows
 from golden import request_rows
 from meterflow.operators.rules import PERMISSIVE, STRICT
-from meterflow.plans.daily_usage import run_daily_usage
+from meterflow.plans.daily_usage import daily_usage_of, run_daily_usage
 from meterflow.schema import DAILY_USAGE_SCHEMA, REQUEST_SCHEMA
-from meterflow.sources.requests import paths_overlap, read_requests
+from meterflow.sources.requests import paths_overlap, read_requests, write_parquet
 
 
 @pytest.fixture()
@@ -74,6 +74,15 @@ def test_output_file_count(spark, workdir, sf_small, rules, most, least):
     assert least <= len(_parts(out)) <= most
 
 
+def test_a_single_file_is_joined_from_written_parts(spark, workdir, inputs, monkeypatch):
+    usage = daily_usage_of(read_requests(spark, list(inputs)), PERMISSIVE)
+    expected = [tuple(r) for r in usage.collect()]
+    monkeypatch.setattr(type(usage), "repartition", lambda *_: pytest.fail("all rows are shuffled into one task"))
+    write_parquet(usage, os.path.join(workdir, "o"), files=1)
+    assert len(_parts(os.path.join(workdir, "o"))) == 1
+    assert_same_rows(_rows(spark, os.path.join(workdir, "o")), expected)
+
+
 def test_output_overlapping_input_is_refused(spark, workdir, inputs):
     before = sorted(os.listdir(inputs[0]))
     for out in (inputs[0], os.path.join(inputs[0], "nested"), os.path.dirname(inputs[0])):
