@@ -30,6 +30,11 @@ def contrib_digest() -> Column:
     return F.unhex(F.sha2(F.to_json("contrib", {"ignoreNullFields": "false"}), 256)).alias("contrib_digest")
 
 
+def request_digest() -> Column:
+    """32 bytes that are equal for equal requests only."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*REQUEST_COLUMNS), {"ignoreNullFields": "false"}), 256)).alias("digest")
+
+
 def _tagged(main: DataFrame, late: DataFrame) -> DataFrame:
     """Both deliveries with ``contrib`` as a digest."""
     kept = [c for c in CONTENT if c != "contrib_digest"]

@@ -1,7 +1,8 @@
 """One request log from many deliveries, partitioned by UTC day and without re-delivered copies.
 
-A delivery rewrites only the days it touches. Adding it again changes nothing,
-and an update that was stopped is finished by the next one.
+A delivery adds files to the days it touches and rewrites none. Only requests that
+the log doesn't hold yet are added, so adding a delivery again changes nothing,
+and completes one that was stopped.
 """
 
 from __future__ import annotations
@@ -14,12 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.time import utc_day
-from meterflow.operators.duplicates import distinct_requests
-from meterflow.plans.partitions import finish_update, replace_partitions, touched_rows
-from meterflow.schema import REQUEST_SCHEMA
-from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
+from meterflow.operators.duplicates import request_digest
+from meterflow.plans.partitions import finish_update, touched_rows
+from meterflow.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
+from meterflow.sources.requests import read_requests, refuse_overlap, require_paths
 
 LOG_SCHEMA = T.StructType([*REQUEST_SCHEMA.fields, T.StructField("date", T.DateType())])
+SLICES = 32  # of a day, so that a busy day is spread over tasks
+
+
+def _distinct_by_day(requests: DataFrame) -> DataFrame:
+    """One row of every set of equal requests, in tasks that hold few days each.
+
+    Rows move once: copies have the same day and slice, so they are found where the day's files are written,
+    by sorting digests, which leaves the rows in the order that writing by day needs.
+    """
+    sliced = requests.withColumn("slice", F.pmod(F.xxhash64(*REQUEST_COLUMNS), F.lit(SLICES))).repartition("date", "slice")
+    return sliced.withColumn("digest", request_digest()).dropDuplicates(["date", "slice", "digest"]).select(*requests.columns)
 
 
 def add_delivery(spark: SparkSession, input_paths: Iterable[str] | str, table_path: str) -> None:
@@ -31,10 +43,11 @@ def add_delivery(spark: SparkSession, input_paths: Iterable[str] | str, table_pa
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(table_path)
     except AnalysisException:
-        new = distinct_requests(dated).withColumn("date", utc_day(F.col("server_time")))
-        write_partitioned(new, table_path, "date", replace_all=False)
-        return
-    replace_partitions(touched_rows(log, dated, "date").union(dated).distinct(), table_path, LOG_SCHEMA, "date")
+        new = dated
+    else:
+        held = touched_rows(log, dated, "date").select(request_digest())
+        new = dated.withColumn("digest", request_digest()).join(held, "digest", "left_anti").drop("digest")
+    _distinct_by_day(new).write.mode("append").partitionBy("date").parquet(table_path)
 
 
 def read_log(spark: SparkSession, table_path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import defaultdict
@@ -50,6 +51,16 @@ def test_adding_a_delivery_again_changes_nothing(spark, out, deliveries):
     assert request_log.read_log(spark, out).count() == before == read_requests(spark, deliveries).distinct().count()
 
 
+def test_a_delivery_rewrites_no_file(spark, out, deliveries):
+    files = lambda: set(glob.glob(f"{out}/date=*/*.parquet"))
+    request_log.add_delivery(spark, deliveries[0], out)
+    before = files()
+    request_log.add_delivery(spark, deliveries[1], out)
+    assert before < files()
+    rows, expected = request_log.read_log(spark, out).drop("date"), read_requests(spark, deliveries).distinct()
+    assert rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
+
+
 def test_change_drivers_equal_sums_over_lines(spark, odd_dir, deliveries):
     week = dt.date(2026, 3, 23)
     sums = defaultdict(lambda: [0, 0, 0.0, 0.0])
