@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.time import utc_day
-from meterflow.operators.duplicates import distinct_requests
+from meterflow.operators.duplicates import contrib_digest
 from meterflow.operators.flatten import usage_lines
 from meterflow.operators.rules import STRICT, RuleSet
-from meterflow.schema import DAILY_USAGE_KEYS, DAILY_USAGE_SCHEMA, RECEIPT_SCHEMA
+from meterflow.schema import DAILY_USAGE_KEYS, DAILY_USAGE_SCHEMA, RECEIPT_SCHEMA, REQUEST_COLUMNS
 from meterflow.sources.requests import read_requests, refuse_overlap, require_paths, write_partitioned
 
 HISTORY_SCHEMA = T.StructType(
@@ -31,29 +31,34 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("date", T.DateType()),
     ]
 )
+SLICES = 32  # of a day, so that a busy day is spread over tasks
 COLUMNS = (*DAILY_USAGE_KEYS, "known_from", "known_until", "cnt", "ops")
 
 
 def with_day_known(requests: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Requests with ``known_from``, the UTC day of their first receipt, or of the request itself if it has none.
+    """Distinct requests with ``known_from``, the UTC day of their first receipt, or of the request itself if it has none.
 
-    A receipt belongs to the requests with its customer, time and id; a NULL id equals a NULL id.
+    A receipt belongs to the requests with its customer, time and id; a NULL id equals a NULL id. Copies of a
+    request share these three, so requests are moved once, both to find copies and to meet their receipts.
     """
-    same = ("customer_id", "server_time", "request_id")
-    first = receipts.groupBy(*(F.col(c).alias(f"_{c}") for c in same)).agg(F.min("received_at").alias("_received"))
-    match = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
+    same = F.struct("customer_id", "server_time", "request_id").alias("same")  # structs are equal where both have a NULL
+    first = receipts.groupBy(same).agg(F.min("received_at").alias("_received"))
+    once = requests.select(same, "contrib", "operations").repartition("same").withColumn("digest", contrib_digest())
+    once = once.dropDuplicates(["same", "digest", "operations"])
     known = utc_day(F.coalesce("_received", "server_time")).alias("known_from")
-    return requests.join(first, match, "left").select(*requests.columns, known)
+    return once.join(first, "same", "left").select("same.*", "contrib", "operations", known).select(*REQUEST_COLUMNS, "known_from")
 
 
 def usage_history(requests: DataFrame, receipts: DataFrame, rules: RuleSet = STRICT) -> DataFrame:
     """Every state of daily usage, from requests of which re-delivered copies count once."""
-    known = with_day_known(distinct_requests(requests), receipts).withColumn("date", utc_day(F.col("server_time")))
+    known = with_day_known(requests, receipts).withColumn("date", utc_day(F.col("server_time")))
     changes = usage_lines(known, rules, carry=("date", "known_from")).groupBy(*DAILY_USAGE_KEYS, "known_from").agg(
         F.sum("cnt").alias("cnt"), F.sum("ops").alias("ops")
     )
+    # All changes of a group are in one slice of its day, and each task writes the files of the slices it holds.
+    changes = changes.withColumn("slice", F.pmod(F.xxhash64(*DAILY_USAGE_KEYS), F.lit(SLICES))).repartition("date", "slice")
     # A group has no more rows here than days on which it changed.
-    in_order = Window.partitionBy(*DAILY_USAGE_KEYS).orderBy("known_from")
+    in_order = Window.partitionBy("date", "slice", "app_id", "kind", "value").orderBy("known_from")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return changes.select(
         *DAILY_USAGE_KEYS, "known_from", F.lead("known_from").over(in_order).alias("known_until"),
@@ -69,7 +74,7 @@ def write_history(
     refuse_overlap(table_path, [*requests, *receipts])
     received = spark.read.schema(RECEIPT_SCHEMA).parquet(*receipts)
     history = usage_history(read_requests(spark, requests), received, rules)
-    write_partitioned(history.select(*HISTORY_SCHEMA.fieldNames()), table_path, "date")
+    write_partitioned(history.select(*HISTORY_SCHEMA.fieldNames()), table_path, "date", rebalance=False)
     return table_path
 
 

@@ -50,6 +50,13 @@ def test_usage_known_on_a_day_equals_a_rebuild(spark, odd_dir, root):
     assert_same_rows(_rows(history.usage_known_on(table, dt.date(2100, 1, 1))), _rows(queries.daily_usage_strict_dedup(spark, odd_dir)))
 
 
+def test_history_moves_each_request_once(spark, odd_dir):
+    logs, receipts = _paths(odd_dir, "billing_requests", "billing_requests_late"), _paths(odd_dir, "request_receipts")
+    found = history.usage_history(read_requests(spark, logs), spark.read.schema(RECEIPT_SCHEMA).parquet(*receipts))
+    # Requests, receipts, lines and changes.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+
+
 def _apportioned_exactly(request):
     """Billed places of a request with their operations, by fractions."""
     weights = {}
