@@ -29,7 +29,8 @@ def erase_apps(spark: SparkSession, table_path: str, schema: T.StructType, erase
     """
     finish_update(spark, table_path, schema, "date")
     table = spark.read.schema(schema).parquet(table_path)
-    ids = erased.select(F.col("app_id").alias(app))
+    # Eight bytes per erased app go to every task, so that the table's rows stay where they are read.
+    ids = F.broadcast(erased.select(F.col("app_id").alias(app)))
     plain = [f.name for f in schema.fields if not isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]
     removed = materialize(table.join(ids, app, "left_semi").select(*plain))
     days = [r.date for r in removed.select("date").distinct().collect()]
@@ -37,7 +38,7 @@ def erase_apps(spark: SparkSession, table_path: str, schema: T.StructType, erase
         return removed
     kept = table.where(F.col("date").isin(days)).join(ids, app, "left_anti")
     left = {r.date for r in kept.select("date").distinct().collect()}
-    replace_partitions(kept, table_path, schema, "date")
+    replace_partitions(kept, table_path, schema, "date", rebalance=False)
     for day in days:  # no row is left to replace the others of such a day
         if day not in left:
             spark.createDataFrame([], T.StructType(schema.fields[:-1])).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/date={day}")

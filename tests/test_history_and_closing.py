@@ -172,3 +172,14 @@ def test_no_file_holds_an_erased_app(spark, root):
     assert untouched and untouched == {f: os.stat(f).st_mtime_ns for f in untouched}
     assert erasure.erase_apps(spark, table, merge.USAGE_TABLE_SCHEMA, erased).isEmpty()
     assert_same_rows(_rows(spark.read.schema(merge.USAGE_TABLE_SCHEMA).parquet(table)), _rows(usage.where("app_id > 2")))
+
+
+def test_erasing_leaves_rows_where_they_are_read(spark, root, monkeypatch):
+    rows = [(app, 1, "a", 1, 1.0, day) for app in (1, 2, 3) for day in (MARCH, APRIL)]
+    write_partitioned(spark.createDataFrame(rows, merge.USAGE_TABLE_SCHEMA), f"{root}/usage", "date")
+    erased, hints = spark.createDataFrame([(1,)], "app_id long"), []
+    hint = type(erased).hint
+    monkeypatch.setattr(type(erased), "hint", lambda df, name, *more: hints.append(name) or hint(df, name, *more))
+    erasure.erase_apps(spark, f"{root}/usage", merge.USAGE_TABLE_SCHEMA, erased)
+    assert "rebalance" not in hints
+    assert sorted(_rows(spark.read.schema(merge.USAGE_TABLE_SCHEMA).parquet(f"{root}/usage"))) == sorted(r for r in rows if r[0] != 1)
