@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from meterflow.functions.time import MS_PER_DAY
 from meterflow.operators.changes import EPOCH, receipt_log_mismatches
-from meterflow.operators.duplicates import distinct_requests
+from meterflow.operators.duplicates import contrib_digest
 from meterflow.operators.flatten import line_array, line_measures
 from meterflow.operators.rules import STRICT, RuleSet
 from meterflow.operators.validate import with_failure_reason
@@ -59,6 +59,15 @@ def _replace_month(rows: DataFrame, root: str, table: str, month: dt.date) -> No
     materialize(rows.select(*columns)).write.mode("overwrite").parquet(f"{root}/{table}/month={month.replace(day=1)}")
 
 
+def checked_requests(requests: DataFrame, rules: RuleSet = STRICT) -> DataFrame:
+    """Distinct requests with the ``reason`` why they are invalid and the sums of their ``lines``.
+
+    Copies are found by a digest of their contributions, so only those of invalid requests, which are set aside, are moved and kept.
+    """
+    measured = with_failure_reason(requests).withColumn("lines", line_measures(line_array(rules))).withColumn("digest", contrib_digest())
+    return measured.withColumn("contrib", F.when(F.col("reason").isNotNull(), F.col("contrib"))).distinct().drop("digest")
+
+
 def close_month(
     spark: SparkSession, month: dt.date, request_paths: Iterable[str] | str, receipt_paths: Iterable[str] | str, apps: DataFrame, root: str,
     rules: RuleSet = STRICT,
@@ -69,9 +78,7 @@ def close_month(
     sent = read_requests(spark, requests).where(_within(month))
     received = spark.read.schema(RECEIPT_SCHEMA).parquet(*receipts).where(_within(month))
 
-    # Written once with the sums of each request's lines; the nested values of valid requests aren't needed again.
-    checked = with_failure_reason(distinct_requests(sent)).withColumn("lines", line_measures(line_array(rules)))
-    checked = materialize(checked.withColumn("contrib", F.when(F.col("reason").isNotNull(), F.col("contrib"))))
+    checked = materialize(checked_requests(sent, rules))
     missing = materialize(receipt_log_mismatches(received, sent).where(F.col("found_in") == "receipts"))
     _replace_month(checked.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason"), root, QUARANTINED, month)
     _replace_month(missing, root, MISSING, month)

@@ -183,3 +183,10 @@ def test_erasing_leaves_rows_where_they_are_read(spark, root, monkeypatch):
     erasure.erase_apps(spark, f"{root}/usage", merge.USAGE_TABLE_SCHEMA, erased)
     assert "rebalance" not in hints
     assert sorted(_rows(spark.read.schema(merge.USAGE_TABLE_SCHEMA).parquet(f"{root}/usage"))) == sorted(r for r in rows if r[0] != 1)
+
+
+def test_only_invalid_requests_keep_their_contributions(spark, odd_dir):
+    requests = read_requests(spark, _paths(odd_dir, "billing_requests", "billing_requests_late"))
+    checked = closing.checked_requests(requests)
+    assert checked.count() == requests.distinct().count()
+    assert checked.where("reason is null and contrib is not null").isEmpty()
