@@ -121,6 +121,28 @@ def test_similar_names_equal_comparing_all_pairs(spark, odd_dir):
     assert sorted(_rows(found)) == sorted(pairs)
 
 
+def test_long_similar_names_are_found_wherever_they_differ(spark):
+    text = "abcdefghijklmnopqrstuvwxyzñ👍01234567"
+    names = {text[:n] for n in range(30, 36)}
+    names |= {text[:i] + new + text[j:n] for n in (32, 33, 34) for i in (0, 15, 16, 17, n - 1) for new, j in (("", i + 1), ("_", i), ("_", i + 1))}
+    rows = [(1, 1, n, 1) for n in sorted(names)]
+    got = similar_names.similar_names(spark.createDataFrame(rows, "app_id long, kind int, value string, lines long"))
+    pairs = [(1, 1, a, b, 1, 1) for a in names for b in names if a.encode() < b.encode() and _one_edit(a, b)]
+    assert sorted(_rows(got)) == sorted(pairs)
+
+
+def test_similar_names_shuffle_a_small_index_once(spark):
+    rows = [(1, 1, c * 300, 1) for c in "abc"] + [(1, 1, "c" * 301, 1), (1, 1, "ab", 1)]
+    names = spark.createDataFrame(rows, "app_id long, kind int, value string, lines long")
+    found = similar_names.similar_names(names)
+    assert len(found.collect()) == 1
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Generate explode") == 1
+    # "ab" and the two alike, each whole and without each of its characters.
+    index = similar_names.name_index(names.withColumn("name", F.xxhash64("app_id", "kind", "value")))
+    assert index.count() == 3 + 301 + 302
+
+
 def test_large_summaries_stay_within_their_error(spark, root):
     """Two weeks of 60,000 made-up names each, half of them in common."""
     value = lambda i: F.struct(F.lit(2).alias("type"), F.concat(F.lit("state "), i.cast("string")).alias("Value"), F.lit(1).alias("occurrences"))
