@@ -31,7 +31,8 @@ from meterflow.llm.batches import in_parts
 
 ID_BYTES = 4
 # The split pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# It splits like the usual spelling of that pattern, but never goes back over what it has matched, which is faster.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 CACHED_PIECES = 200_000
 LONG_PIECE = 100
 JOINED_PIECES = 500
@@ -161,13 +162,14 @@ class RankedEncoder:
     def __init__(self, definition: str) -> None:
         made = json.loads(definition)
         byte = {c: b for b, c in enumerate(byte_characters())}
-        special = {t["content"] for t in made["added_tokens"]}
+        special = {t["content"]: t["id"] for t in made["added_tokens"]}
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in made["model"]["vocab"].items() if t not in special}
-        self.encoding = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text."""
-        return [np.array(self.encoding.encode_ordinary(t or ""), "<u4").tobytes() for t in texts]
+        ids = (self.encoding.encode_to_numpy(t or "", allowed_special=set(), disallowed_special=()) for t in texts)
+        return [i.astype("<u4", copy=False).tobytes() for i in ids]
 
 
 @lru_cache(maxsize=1)
